@@ -114,22 +114,38 @@ def backfill_latency_alerts(spark: SparkSession, tables_dir: str, first=None, la
     The mark of a day is the newest of the stored mark and the rows produced for earlier days;
     it only rises, so a sample is reported for at most one day. ``last`` defaults to the newest
     sample day and ``first`` to ``span_days - 1`` days before it.
+
+    The newest snapshot of a series is the same for every day (a day only decides whether it is
+    fresh enough), so the breaching samples of the whole range are found in one pass and
+    materialized; each day then only gates that small set by its freshness and its mark.
     """
+    from sigmawatch.sources.sinks import materialize
+
     t = tables(spark, tables_dir)
     last_day = _raw_run_date(t, last)
     first_day = as_date(first) if first is not None else last_day - dt.timedelta(days=span_days - 1)
     spec = LATENCY.with_options(k=k, p=p, days=days)
     mark = last_alert_time(t.narrow_alerts(), "sample_timestamp", test=spec.test, metric=spec.metric)
+    if mark is None:
+        return detect_with_mark(t.raw_samples(), t.latency_baselines(), last_day, spec, None)
+    wide = spec.with_options(sample_days=spec.sample_days + (last_day - first_day).days,
+                             max_age=spec.max_age + (last_day - first_day).days)
+    found = detect_with_mark(t.raw_samples(), t.latency_baselines(), last_day, wide, mark, order=False)
+    found = materialize(found.withColumn("_day", F.to_date(F.substring("sample_date", 1, 10)))
+                        .withColumn("_entry", F.to_date("hist_entry_date")))
     parts = []
     day = first_day
     while day <= last_day:
-        rows = detect_with_mark(t.raw_samples(), t.latency_baselines(), day, spec, mark, order=False)
+        rows = found.where((F.col("_day") >= F.lit(day - dt.timedelta(days=spec.sample_days)))
+                           & (F.col("_day") <= F.lit(day))
+                           & (F.col("_entry") >= F.lit(day - dt.timedelta(days=spec.max_age)))
+                           & (F.col("sample_timestamp") > F.lit(float(mark))))
         newest = rows.agg(F.max("sample_timestamp").alias("m")).first()["m"]
-        if newest is not None:
-            mark = newest if mark is None else max(mark, newest)
         parts.append(rows)
+        if newest is not None:
+            mark = max(mark, newest)
         day += dt.timedelta(days=1)
-    return reduce(lambda a, b: a.unionByName(b), parts).orderBy("sample_timestamp")
+    return reduce(lambda a, b: a.unionByName(b), parts).drop("_day", "_entry").orderBy("sample_timestamp")
 
 
 def _newest_wide_scope(alerts: DataFrame) -> tuple[str | None, str | None]:

@@ -89,3 +89,45 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     """Replace exactly the partitions present in ``df``; all other partitions stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+
+
+# ---------------------------------------------------------------------------------------------
+# Replacing partitions without deleting files: every write appends a new version of the
+# partitions it holds, and readers see only the newest version of each partition. A rerun
+# writes a newer, equal version; nothing stored earlier is removed by the jobs.
+
+VERSION_COLUMN = "_version"
+
+
+def new_version() -> int:
+    import time
+    import uuid
+
+    return int(time.time() * 1_000_000) * 1000 + uuid.uuid4().int % 1000
+
+
+def write_version(df: DataFrame, path: str, partition_cols: list[str], version: int | None = None) -> int:
+    """Append ``df`` as a new version of the partitions it holds; returns the version."""
+    version = new_version() if version is None else version
+    (df.withColumn(VERSION_COLUMN, F.lit(version).cast("long"))
+     .write.mode("append").partitionBy(*partition_cols, VERSION_COLUMN).parquet(path))
+    return version
+
+
+def read_current(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of the newest version of each partition of a versioned table, without the version."""
+    newest = df.groupBy(*partition_cols).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return df.join(newest, [df[c].eqNullSafe(newest[c]) for c in partition_cols]
+                   + [df[VERSION_COLUMN] == newest[VERSION_COLUMN]], "left_semi").drop(VERSION_COLUMN)
+
+
+def read_versioned(spark, path: str, schema: StructType, partition_cols: list[str]) -> DataFrame:
+    """Read a versioned table written by ``write_version`` with its declared schema."""
+    from pyspark.sql.types import LongType, StructField
+
+    fields = list(schema.fields)
+    if VERSION_COLUMN not in schema.fieldNames():
+        fields.append(StructField(VERSION_COLUMN, LongType(), True))
+    full = StructType(fields)
+    df = spark.read.schema(full).parquet(path)
+    return read_current(df, partition_cols).select(*schema.fieldNames())

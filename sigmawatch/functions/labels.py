@@ -10,12 +10,15 @@ Samples carry their dimensions as ``|key:value|`` pairs joined by commas. Two re
   hyphen. A zone with fewer than two hyphens can therefore run into later labels; that text is
   the result.
 
-Both are written with ``instr``/``locate``/``substr`` so they stay inside whole-stage codegen and
-stop scanning at the first occurrence, which matters for labels of several kilobytes.
+Both are one ``regexp_substr`` each (NULL when there is no match), trimmed with ``substr``; they
+stay inside whole-stage codegen and stop at the first occurrence, which matters for labels of
+several kilobytes.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,34 +42,31 @@ REGION_COLUMNS = {
 }
 
 
-def _locate(sub: str, labels: Column, start: Column) -> Column:
-    """1-based position of ``sub`` in ``labels`` at or after ``start``; 0 if absent."""
-    return F.call_function("locate", F.lit(sub), labels, start)
+def _first_match(labels: Column, key: str, tail: str) -> Column:
+    """The first match of ``|key:`` followed by ``tail``; NULL when there is none."""
+    return F.regexp_substr(labels, F.lit(r"\|" + re.escape(key) + ":" + tail))
 
 
-def _after_key(labels: Column, key: str) -> tuple[Column, Column]:
-    marker = f"|{key}:"
-    pos = F.instr(labels, marker)
-    start = pos + F.lit(len(marker))
-    return pos, start
+# ``\|key:(.*?)\|`` matches exactly what ``\|key:[^|]*\|`` matches (the lazy value stops at the
+# first bar), and ``\|key:(.*?-.*?)-.*?\|`` exactly what ``\|key:[^-]*-[^-]*-[^|]*\|`` matches.
+# The bar-free and hyphen-free classes need no backtracking, and the literal prefix lets the
+# regex engine skip through long labels.
 
 
 def label_value(labels: Column | str, key: str) -> Column:
     """Value of ``key`` in packed labels: first occurrence, NULL if absent, '' if empty."""
     labels = F.col(labels) if isinstance(labels, str) else labels
-    pos, start = _after_key(labels, key)
-    close = _locate("|", labels, start)
-    return F.when((pos > 0) & (close > 0), labels.substr(start, close - start))
+    m = _first_match(labels, key, "[^|]*\\|")
+    prefix = len(key) + 2
+    return m.substr(F.lit(prefix + 1), F.length(m) - F.lit(prefix + 1))
 
 
 def label_region(labels: Column | str, key: str) -> Column:
     """Region of zone ``key``: the value up to its second hyphen (may cross a bar, see module doc)."""
     labels = F.col(labels) if isinstance(labels, str) else labels
-    pos, start = _after_key(labels, key)
-    first = _locate("-", labels, start)
-    second = F.when(first > 0, _locate("-", labels, first + 1)).otherwise(F.lit(0))
-    bar = F.when(second > 0, _locate("|", labels, second + 1)).otherwise(F.lit(0))
-    return F.when((pos > 0) & (bar > 0), labels.substr(start, second - start))
+    m = _first_match(labels, key, "[^-]*-[^-]*-[^|]*\\|")
+    prefix = len(key) + 2
+    return F.substring_index(m.substr(F.lit(prefix + 1), F.length(m)), "-", 2)
 
 
 def label_columns(labels: Column | str = "labels", *, regions: bool = True, vm: bool = True,

@@ -78,3 +78,28 @@ def look_back(numbered: DataFrame, keys: list[str], span: int, aggs: dict[str, C
     w = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(-span, -1)
     out = both.withColumns({name: agg.over(w) for name, agg in aggs.items()})
     return out.where(~F.col("_halo")).drop("_blk", "_halo")
+
+
+def previous_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: str, carry: list[str],
+                       *, bucket_seconds: float = DAY_SECONDS, prefix: str = "prev_") -> DataFrame:
+    """Each row with the values of the row just before it in its series (NULL for the first).
+
+    Inside a (series, time bucket) the previous row comes from a window ``lag``. The first row
+    of a bucket takes the last row of the series' previous non-empty bucket, found from a small
+    table of bucket tails (one row per series and bucket, an aggregate). One shuffle of the rows
+    and no task holds more than one bucket of one series.
+    """
+    bucket = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
+    d = df.withColumn("_bk", bucket)
+    order = [F.col(time_col), F.col(tie_col)]
+    w = Window.partitionBy(*keys, "_bk").orderBy(*order)
+    fields = [time_col, tie_col] + [c for c in carry if c not in (time_col, tie_col)]
+    lagged = d.withColumns({"_in": F.lag(F.struct(*fields)).over(w)})
+    tails = d.groupBy(*keys, "_bk").agg(F.max(F.struct(*fields)).alias("_tail"))
+    prev_tail = Window.partitionBy(*keys).orderBy("_bk")
+    tails = tails.select(*[F.col(c).alias("_t_" + c) for c in keys], F.col("_bk").alias("_t_bk"),
+                         F.lag("_tail").over(prev_tail).alias("_before"))
+    cond = _null_safe(lagged, tails, keys, "_t_") + [lagged["_bk"] == tails["_t_bk"]]
+    joined = lagged.join(tails, cond, "left")
+    prev = F.coalesce(F.col("_in"), F.col("_before"))
+    return joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in carry])

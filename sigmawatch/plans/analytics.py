@@ -16,7 +16,7 @@ from sigmawatch.functions.timefmt import (
     MICROS_PER_HOUR,
 )
 from sigmawatch.operators import keys as K
-from sigmawatch.operators.ordering import look_back, number_rows, previous_row
+from sigmawatch.operators.ordering import look_back, number_rows, previous_in_series
 from sigmawatch.operators.samples import distinct_samples, select_metric, series_columns, used_values
 from sigmawatch.plans.common import run_date, tables
 
@@ -84,8 +84,8 @@ def top_noisy_series(spark: SparkSession, tables_dir: str, top: int = 20, min_n:
 def series_gap_report(spark: SparkSession, tables_dir: str, min_gap_hours: float = 48.0) -> DataFrame:
     """Gaps longer than ``min_gap_hours`` between consecutive samples of a series."""
     s = _series_samples(spark, tables_dir, used=False)
-    numbered = number_rows(s.select(*K.SERIES, "timestamp", "sample_uri"), K.SERIES, "timestamp", "sample_uri")
-    pairs = previous_row(numbered, K.SERIES, ["timestamp"])
+    pairs = previous_in_series(s.select(*K.SERIES, "timestamp", "sample_uri"), K.SERIES, "timestamp", "sample_uri",
+                               ["timestamp"])
     gap = (F.col("timestamp") - F.col("prev_timestamp")) / 3600.0
     return pairs.where(gap > min_gap_hours).select(
         *K.SERIES, epoch_to_timestamp("prev_timestamp").alias("gap_start"),
@@ -95,9 +95,8 @@ def series_gap_report(spark: SparkSession, tables_dir: str, min_gap_hours: float
 def run_over_run_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each series' value from its previous sample."""
     s = _series_samples(spark, tables_dir)
-    numbered = number_rows(s.select(*K.SERIES, "timestamp", "sample_uri", "run_uri", "value"), K.SERIES,
-                           "timestamp", "sample_uri")
-    pairs = previous_row(numbered, K.SERIES, ["value", "run_uri"])
+    pairs = previous_in_series(s.select(*K.SERIES, "timestamp", "sample_uri", "run_uri", "value"), K.SERIES,
+                               "timestamp", "sample_uri", ["value", "run_uri"]).where(F.col("prev_value").isNotNull())
     change = F.col("value") - F.col("prev_value")
     return pairs.select("sample_uri", "run_uri", "value", "prev_run_uri", "prev_value", change.alias("change"),
                         F.when(F.col("prev_value") != 0, change / F.col("prev_value")).alias("pct_change"))

@@ -304,3 +304,46 @@ def weekly_route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce(F.col("latency_n"), F.lit(0)).cast("long").alias("latency_n"),
                     "latency_mean", "latency_p95", "throughput_mean",
                     F.coalesce(F.col("alerts"), F.lit(0)).cast("long").alias("alerts"))
+
+
+def route_latency_clusters(spark: SparkSession, tables_dir: str, k: int = 4, min_samples: int = 24,
+                           seed: int = 7) -> DataFrame:
+    """Groups of routes with alike daily latency shape, by k-means over hourly profiles.
+
+    A route's profile is its mean ping latency per UTC hour of day divided by its overall mean
+    (hours without samples count as 1.0), so routes cluster by shape, not by distance. Profiles
+    are built with grouped aggregates and a pivot over the 24 known hours; clustering runs on
+    Spark MLlib's distributed k-means. Routes with fewer than ``min_samples`` values are left out.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from sigmawatch.functions.timefmt import utc_hour_of_day
+
+    s = _series_samples(spark, tables_dir, test="ping", metric="Average Latency").where(
+        F.col("sending_zone").isNotNull() & F.col("receiving_zone").isNotNull())
+    s = s.withColumn("hour", utc_hour_of_day(epoch_to_timestamp("timestamp")))
+    route = ["sending_zone", "receiving_zone"]
+    totals = s.groupBy(*route).agg(F.count(F.lit(1)).alias("samples"), F.avg("value").alias("mean_ms"))
+    hourly = s.groupBy(*route).pivot("hour", list(range(24))).agg(F.avg("value"))
+    prof = hourly.join(totals, route).where((F.col("samples") >= min_samples) & (F.col("mean_ms") > 0))
+    shape = F.array(*[F.coalesce(F.col(str(h)) / F.col("mean_ms"), F.lit(1.0)) for h in range(24)])
+    data = prof.select(*route, "samples", "mean_ms", array_to_vector(shape).alias("features"))
+    routes = data.count()
+    if routes == 0:
+        from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+        return spark.createDataFrame([], StructType([
+            StructField("sending_zone", StringType()), StructField("receiving_zone", StringType()),
+            StructField("cluster", IntegerType()), StructField("samples", LongType()),
+            StructField("mean_ms", DoubleType()), StructField("peak_hour", LongType()),
+            StructField("peak_ratio", DoubleType())]))
+    if routes < 2:
+        out = data.withColumn("cluster", F.lit(0))
+    else:
+        model = KMeans(k=min(k, routes), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
+        out = model.transform(data)
+    out = out.withColumn("_p", vector_to_array("features"))
+    peak = F.array_max("_p")
+    return out.select(*route, "cluster", "samples", "mean_ms",
+                      (F.array_position("_p", peak) - 1).cast("long").alias("peak_hour"), peak.alias("peak_ratio"))

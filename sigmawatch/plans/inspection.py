@@ -240,10 +240,11 @@ def sample_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     problems = ["null_value", "nan_value", "negative_value", "null_labels", "no_ip_type", "empty_ip_type",
                 "odd_zone", "untrimmed"]
-    stacked = dims.select("test", "metric", F.explode(F.array(*[
-        F.when(F.coalesce(F.col(p), F.lit(False)), F.lit(p)) for p in problems])).alias("problem")).where(
-        F.col("problem").isNotNull())
-    counted = stacked.groupBy("test", "metric", "problem").agg(F.count(F.lit(1)).alias("rows"))
+    # One aggregate per (test, metric), then one row per problem: no per-row fan-out.
+    per_scope = dims.groupBy("test", "metric").agg(
+        *[F.count_if(F.coalesce(F.col(p), F.lit(False))).alias(p) for p in problems])
+    stacked = per_scope.unpivot(["test", "metric"], problems, "problem", "rows")
+    counted = stacked.where(F.col("rows") > 0)
     # Repeats: every copy after the first of a sample_uri, counted in the scope of its rows.
     rep = raw.groupBy("test", "metric", "sample_uri").agg(F.count(F.lit(1)).alias("_n"))
     repeated = (rep.groupBy("test", "metric").agg(F.sum(F.col("_n") - 1).alias("rows"))

@@ -90,30 +90,35 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def _narrow_rows(joined: DataFrame, spec: DetectorSpec) -> DataFrame:
+def _narrow_columns(spec: DetectorSpec) -> dict[str, Column]:
+    """The narrow alert columns of a joined (sample, ``h_`` baseline) row, by name."""
     v, mu, sd = F.col("value"), F.col("h_hist_avg"), F.col("h_std_dev")
-    cols: list[Column] = [
-        F.col("h_sending_region").alias("s_reg"),
-        F.col("h_receiving_region").alias("r_reg"),
-        F.col("h_sending_zone").alias("s_zone"),
-        F.col("h_receiving_zone").alias("r_zone"),
-        F.round(mu, spec.digits).alias("hist_avg"),
-        breached_threshold(v, mu, sd, spec.k, spec.threshold_digits).alias("threshhold"),
-        F.round(v, spec.digits).alias("sample_value"),
-        alert_flag(v, mu, sd, spec.k).alias("alert"),
-        timestamp_text("thedate").alias("sample_date"),
-        F.col("test"),
-        F.col("h_metric").alias("metric"),
-        F.col("h_entry_date").cast("string").alias("hist_entry_date"),
-        sd.alias("std_dev"),
-        alert_message(v, mu, sd, spec.k, spec.digits, k_text=literal_number_text(spec.k)).alias("alert_condition"),
-        F.col("run_uri"),
-        F.col("sample_uri"),
-        F.col("timestamp").alias("sample_timestamp"),
-    ]
-    if spec.labels:
-        cols.append(F.col("labels"))
-    return joined.select(*cols)
+    cols = {
+        "s_reg": F.col("h_sending_region"),
+        "r_reg": F.col("h_receiving_region"),
+        "s_zone": F.col("h_sending_zone"),
+        "r_zone": F.col("h_receiving_zone"),
+        "hist_avg": F.round(mu, spec.digits),
+        "threshhold": breached_threshold(v, mu, sd, spec.k, spec.threshold_digits),
+        "sample_value": F.round(v, spec.digits),
+        "alert": alert_flag(v, mu, sd, spec.k),
+        "sample_date": timestamp_text("thedate"),
+        "test": F.col("test"),
+        "metric": F.col("h_metric"),
+        "hist_entry_date": F.col("h_entry_date").cast("string"),
+        "std_dev": sd,
+        "alert_condition": alert_message(v, mu, sd, spec.k, spec.digits, k_text=literal_number_text(spec.k)),
+        "run_uri": F.col("run_uri"),
+        "sample_uri": F.col("sample_uri"),
+        "sample_timestamp": F.col("timestamp"),
+        "labels": F.col("labels") if spec.labels else F.lit(None).cast("string"),
+    }
+    return cols
+
+
+def _narrow_rows(joined: DataFrame, spec: DetectorSpec) -> DataFrame:
+    cols = _narrow_columns(spec)
+    return joined.select(*[cols[c].alias(c) for c in narrow_columns(spec)])
 
 
 def candidate_samples(samples: DataFrame, spec: DetectorSpec, as_of: dt.date, mark: float | None) -> DataFrame:
@@ -297,3 +302,72 @@ def network_history_detect(typed: DataFrame, alerts: DataFrame, as_of: dt.date,
     joined = newest.join(hist, cond, "inner").where(
         breach("value", "h_hist_avg", "h_std_dev", spec.k, spec.p, "both", "band"))
     return _wide_rows(joined, spec, table_name)
+
+
+# ---------------------------------------------------------------------------------------------
+# Several detectors in one pass.
+
+
+def detect_scopes(samples: DataFrame, scoped: list[tuple[DetectorSpec, DataFrame, float | None]],
+                  as_of: dt.date, *, order: bool = True) -> DataFrame:
+    """Run several detectors over one scan of the samples and one join.
+
+    ``scoped`` lists (spec, baselines, mark). The specs must have disjoint (test, metric) scopes.
+    Samples of all scopes are read and parsed once; each scope's chosen baselines are tagged with
+    the scope number (and the thread count where the scope keys on it, '' otherwise) and unioned,
+    so a single equi-join serves every scope. Rows carry the 18 narrow columns; ``labels`` is NULL
+    for scopes whose spec does not keep it. Equal to the union of ``detect_with_mark`` per scope.
+    """
+    live = [(i, spec, base, mark) for i, (spec, base, mark) in enumerate(scoped)
+            if not (mark is None and spec.cold_start == "none")]
+    if not live:
+        return _empty(samples.sparkSession, NARROW_COLUMNS, NARROW_ALERTS)
+    window_days = max(spec.sample_days for _, spec, _, _ in live)
+    take = F.lit(False)
+    scope = F.lit(None).cast("int")
+    for i, spec, _, mark in reversed(live):
+        in_scope = (F.col("test") == F.lit(spec.test)) & (F.col("metric") == F.lit(spec.metric))
+        scope = F.when(in_scope, F.lit(i)).otherwise(scope)
+        cond = in_scope & recent_window(spec.sample_days, as_of)
+        if mark is not None:
+            cond = cond & (F.col("timestamp") > F.lit(float(mark)))
+        take = take | cond
+    chosen = recent_samples(samples, as_of, window_days).where(take)
+    parsed = parse_samples(chosen).withColumn("_scope", scope)
+    threads = {i for i, spec, _, _ in live if "sending_thread_count" in spec.keys}
+    parsed = parsed.withColumn("_tc", F.when(F.col("_scope").isin(*threads), F.col("sending_thread_count"))
+                               .otherwise(F.lit("")) if threads else F.lit(""))
+    parts = []
+    for i, spec, base, _ in live:
+        keys = [k for k in spec.keys if k != "sending_thread_count"]
+        latest = usable_latest_baseline(base, list(spec.keys), as_of, spec.days, spec.max_age)
+        tc = F.col("sending_thread_count") if i in threads else F.lit("")
+        parts.append(latest.select(*keys, "entry_date", "hist_avg", "std_dev", F.lit(i).alias("_scope"),
+                                   tc.alias("_tc")))
+    base_all = parts[0]
+    for p in parts[1:]:
+        base_all = base_all.unionByName(p)
+    base_all = _prefixed(base_all, "h_")
+    join_keys = list(K.BASE) + ["_scope", "_tc"]
+    joined = parsed.join(base_all, [parsed[k] == base_all["h_" + k] for k in join_keys], "inner")
+    rule, rows = None, None
+    for i, spec, _, _ in live:
+        ok = breach("value", "h_hist_avg", "h_std_dev", spec.k, spec.p, spec.sides, spec.low_rule)
+        rule = F.when(F.col("_scope") == i, ok) if rule is None else rule.when(F.col("_scope") == i, ok)
+    joined = joined.where(rule)
+    # One projection; each column picks its scope's expression, so the join is computed once.
+    per_scope = [(i, _narrow_columns(spec)) for i, spec, _, _ in live]
+    cols = []
+    for name in NARROW_COLUMNS:
+        expr = None
+        for i, c in per_scope:
+            expr = F.when(F.col("_scope") == i, c[name]) if expr is None else expr.when(F.col("_scope") == i, c[name])
+        cols.append(expr.alias(name))
+    out = joined.select(*cols)
+    return out.orderBy("sample_timestamp") if order else out
+
+
+def recent_window(days: int, as_of: dt.date) -> Column:
+    from sigmawatch.functions.timefmt import epoch_date_range
+
+    return epoch_date_range("timestamp", as_of - dt.timedelta(days=days), as_of)

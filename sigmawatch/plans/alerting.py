@@ -19,6 +19,7 @@ from sigmawatch.operators.detectors import (
     DetectorSpec,
     NetworkSpec,
     detect,
+    detect_scopes,
     detect_with_mark,
     history_stats,
     newest_per_series,
@@ -102,9 +103,10 @@ def scheduled_alert_run(spark: SparkSession, tables_dir: str, as_of=None, event=
     """
     t = tables(spark, tables_dir)
     day = _raw_run_date(t, as_of)
-    lat = detect(t.raw_samples(), t.latency_baselines(), t.narrow_alerts(), day, LATENCY, order=False)
-    thr = detect(t.raw_samples(), t.throughput_baselines(), t.narrow_alerts(), day, THROUGHPUT, order=False)
-    return lat.unionByName(thr, allowMissingColumns=True).orderBy("sample_timestamp")
+    alerts = t.narrow_alerts()
+    scoped = [(spec, base, last_alert_time(alerts, "sample_timestamp", test=spec.test, metric=spec.metric))
+              for spec, base in ((LATENCY, t.latency_baselines()), (THROUGHPUT, t.throughput_baselines()))]
+    return detect_scopes(t.raw_samples(), scoped, day)
 
 
 def backfill_latency_alerts(spark: SparkSession, tables_dir: str, first=None, last=None, k: float = 4,

@@ -84,18 +84,37 @@ as_of_date = as_date_or_today
 def scheduled_alert_job(spark: SparkSession, samples_path: str, latency_baselines_path: str,
                         throughput_baselines_path: str, alerts_path: str, log_path: str, as_of=None,
                         event=None, *, dedupe: bool = False) -> DataFrame:
-    """The triggered entry point: latency detection, then throughput detection, same sinks.
+    """The triggered entry point: latency and throughput detection into one alerts table and log.
 
-    ``event`` is the trigger's payload and is ignored. ``as_of`` defaults to today (UTC). An error
-    in the latency part stops the run before throughput. Returns the rows appended by both.
+    ``event`` is the trigger's payload and is ignored. ``as_of`` defaults to today (UTC). Both
+    marks are read from the alerts table as it was before the run (their scopes are disjoint);
+    both detectors then run in one pass over the samples, the result is materialized, and the
+    latency rows are appended and logged before the throughput rows. A failed latency append stops
+    the run before anything of throughput is written. Returns the appended rows.
     """
+    from sigmawatch.operators.detectors import detect_scopes
+
     samples = read_table(spark, samples_path, RAW_SAMPLES)
+    alerts = read_table(spark, alerts_path, NARROW_ALERTS, missing_ok=True)
     day = as_of_date(as_of)
-    lat = narrow_detection_job(spark, samples, read_table(spark, latency_baselines_path, LATENCY_BASELINES),
-                               alerts_path, log_path, day, LATENCY, dedupe=dedupe)
-    thr = narrow_detection_job(spark, samples, read_table(spark, throughput_baselines_path, THROUGHPUT_BASELINES),
-                               alerts_path, log_path, day, THROUGHPUT, dedupe=dedupe)
-    return lat.unionByName(thr, allowMissingColumns=True)
+    scoped = []
+    for spec, path, schema in ((LATENCY, latency_baselines_path, LATENCY_BASELINES),
+                               (THROUGHPUT, throughput_baselines_path, THROUGHPUT_BASELINES)):
+        mark = last_alert_time(alerts, "sample_timestamp", test=spec.test, metric=spec.metric)
+        scoped.append((spec, read_table(spark, path, schema), mark))
+    result = detect_scopes(samples, scoped, day, order=False)
+    if dedupe:
+        result = _without_known(result, alerts)
+    result = materialize(result)
+    for spec, _, _ in scoped:
+        part = result.where((F.col("test") == spec.test) & (F.col("metric") == spec.metric))
+        if not spec.labels:
+            part = part.drop("labels")
+        if part.isEmpty():
+            continue
+        append_narrow_alerts(part, alerts_path)
+        write_alert_log(alert_log_records(part), log_path)
+    return result
 
 
 def latency_backfill_job(spark: SparkSession, samples_path: str, baselines_path: str, alerts_path: str,

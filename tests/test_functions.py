@@ -25,6 +25,7 @@ def regex_region(labels, key):
     return m.group(1) if m else None
 
 
+# Made-up label strings covering the odd cases.
 ODD_LABELS = [
     None,
     "",

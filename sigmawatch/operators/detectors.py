@@ -24,7 +24,7 @@ from sigmawatch.functions.timefmt import (
 )
 from sigmawatch.operators import keys as K
 from sigmawatch.operators.baselines import point_in_time_baselines, usable_latest_baseline
-from sigmawatch.operators.marks import last_alert_time, wide_marks
+from sigmawatch.operators.marks import last_alert_instant, last_alert_time, wide_marks
 from sigmawatch.operators.rules import (
     alert_flag,
     alert_message,
@@ -284,10 +284,10 @@ def network_history_detect(typed: DataFrame, alerts: DataFrame, as_of: dt.date,
     """
     newest, stats = network_candidates_and_history(typed, as_of, spec)
     if mark_scope == "single":
-        mark = last_alert_time(alerts, "sample_date", test=test_type, machine_type=machine_type)
+        mark = last_alert_instant(alerts, "sample_date", test=test_type, machine_type=machine_type)
         if mark is None:
             return _empty(typed.sparkSession, WIDE_COLUMNS, WIDE_ALERTS)
-        newest = newest.where(F.col("date_time") > F.lit(mark))
+        newest = newest.where(F.col("date_time") > mark)
     elif mark_scope == "own":
         marks = wide_marks(alerts).select(F.col("test").alias("_m_test"), F.col("machine_type").alias("_m_mt"),
                                           F.col("last_sample_date").alias("_mark"))

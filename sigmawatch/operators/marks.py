@@ -24,6 +24,18 @@ def last_alert_time(alerts: DataFrame, time_col: str, **scope: str):
     return None if row is None else row["mark"]
 
 
+def last_alert_instant(alerts: DataFrame, time_col: str, **scope: str) -> Column | None:
+    """As ``last_alert_time`` for a timestamp column, returned as a timestamp literal.
+
+    The mark travels as epoch microseconds, so it does not depend on the time zone of the Python
+    process or of the session.
+    """
+    row = alerts.where(scope_filter(**scope)).agg(F.max(F.unix_micros(time_col)).alias("mark")).first()
+    if row is None or row["mark"] is None:
+        return None
+    return F.timestamp_micros(F.lit(int(row["mark"])))
+
+
 def narrow_marks(alerts: DataFrame) -> DataFrame:
     """Per (test, metric): newest sample_timestamp, as a timestamp too, and the alert count."""
     from sigmawatch.functions.timefmt import epoch_to_timestamp

@@ -12,7 +12,7 @@ from sigmawatch.functions.timefmt import epoch_to_timestamp, utc_date
 from sigmawatch.operators import keys as K
 from sigmawatch.operators.baselines import usable_latest_baseline
 from sigmawatch.operators.detectors import history_stats, network_window, newest_per_series
-from sigmawatch.operators.marks import last_alert_time
+from sigmawatch.operators.marks import last_alert_instant, last_alert_time
 from sigmawatch.operators.ordering import number_rows
 from sigmawatch.operators.rules import high_breach, low_breach
 from sigmawatch.operators.samples import (
@@ -157,12 +157,12 @@ def latest_sample_per_series(spark: SparkSession, tables_dir: str, as_of=None, d
     day = run_date(as_of, typed, "date_time", "timestamp")
     if test_type is None or machine_type is None:
         test_type, machine_type = _newest_wide_scope(alerts)
-    mark = last_alert_time(alerts, "sample_date", test=test_type, machine_type=machine_type)
+    mark = last_alert_instant(alerts, "sample_date", test=test_type, machine_type=machine_type)
     rows = network_window(typed, day, days)
     newest = newest_per_series(rows, K.NETWORK_RANK_KEYS, "date_time", ["value", "test", "run_uri"])
     if mark is None:
         return newest.select(*RANK_OUTPUT).limit(0)
-    return newest.where(F.col("date_time") > F.lit(mark)).select(*RANK_OUTPUT)
+    return newest.where(F.col("date_time") > mark).select(*RANK_OUTPUT)
 
 
 # Unit conversion factors to the canonical unit of each family.

@@ -61,8 +61,10 @@ def machine_type_throughput_ranking(spark: SparkSession, tables_dir: str, top: i
     """Top machine types by median iperf throughput for each thread count."""
     s = _series_samples(spark, tables_dir, test="iperf", metric="Throughput").where(
         (F.col("value") >= 0) & F.col("machine_type").isNotNull() & F.col("sending_thread_count").isNotNull())
-    g = s.groupBy("sending_thread_count", "machine_type").agg(
-        F.count(F.lit(1)).alias("n"), F.median("value").alias("median_mbps"))
+    from sigmawatch.operators.quantiles import exact_median
+
+    g = exact_median(s.select("sending_thread_count", "machine_type", "value"),
+                     ["sending_thread_count", "machine_type"], "value").withColumnRenamed("median", "median_mbps")
     w = Window.partitionBy("sending_thread_count").orderBy(F.col("median_mbps").desc(), F.col("machine_type"))
     r = g.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top)
     return r.select("sending_thread_count", "rank", "machine_type", "n", "median_mbps")
@@ -217,9 +219,10 @@ def quantile_baseline_alerts(spark: SparkSession, tables_dir: str, as_of=None, d
     d = utc_date_of_epoch("timestamp")
     hist = s.where(d <= F.lit(day - dt.timedelta(days=3)))
     recent = s.where(d >= F.lit(day - dt.timedelta(days=2)))
-    th = hist.groupBy(*K.SERIES).agg(
-        F.count(F.lit(1)).alias("history_n"),
-        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY value)").alias("threshold"))
+    from sigmawatch.operators.quantiles import nearest_rank
+
+    th = nearest_rank(hist.select(*K.SERIES, "value"), K.SERIES, "value", q).select(
+        *K.SERIES, F.col("n").alias("history_n"), F.col("quantile").alias("threshold"))
     th = th.where(F.col("history_n") >= min_n)
     t2 = th.select(*[F.col(c).alias("_t_" + c) for c in K.SERIES], "threshold", "history_n")
     j = recent.join(t2, [recent[c].eqNullSafe(t2["_t_" + c]) for c in K.SERIES], "inner")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sigmawatch.plans.sqlparts import SERIES_COLUMNS, day, label, region, ts
+from sigmawatch.plans.sqlparts import SERIES_COLUMNS, day, region, ts
 
 _SERIES = "sending_zone, receiving_zone, machine_type, ip_type, sending_thread_count, test, metric, unit"
 _USED = "value IS NOT NULL AND NOT isnan(value)"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sigmawatch.plans.sqlparts import PARSED_COLUMNS, SERIES_COLUMNS, day, label, ts
+from sigmawatch.plans.sqlparts import PARSED_COLUMNS, SERIES_COLUMNS, day, ts
 
 _USED = "value IS NOT NULL AND NOT isnan(value)"
 _LAT_KEYS = "sending_region, receiving_region, sending_zone, receiving_zone, machine_type, ip_type, test, metric"

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigmawatch.functions.labels import label_region, label_value
+from sigmawatch.functions.labels import label_value
 from sigmawatch.functions.timefmt import epoch_to_timestamp, utc_date
 from sigmawatch.operators import keys as K
 from sigmawatch.operators.baselines import usable_latest_baseline

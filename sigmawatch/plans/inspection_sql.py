@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sigmawatch.plans.sqlparts import PARSED_COLUMNS, day, label, micros, ts
+from sigmawatch.plans.sqlparts import PARSED_COLUMNS, day, label, ts
 
 _RAW = 'test, metric, value, unit, "timestamp", labels, sample_uri, run_uri'
 

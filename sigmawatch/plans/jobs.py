@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmawatch.functions.timefmt import as_date, utc_date_of_epoch
-from sigmawatch.operators import keys as K
 from sigmawatch.operators.baselines import snapshot_stats
 from sigmawatch.operators.detectors import LATENCY, THROUGHPUT, DetectorSpec, NetworkSpec, detect_with_mark
 from sigmawatch.operators.detectors import network_history_detect
 from sigmawatch.operators.marks import last_alert_time
 from sigmawatch.operators.samples import parse_samples, select_metric
 from sigmawatch.plans.alert_reports import dedupe_alerts
-from sigmawatch.plans.common import run_date
 from sigmawatch.sources.readers import check_schema, read_named_table, read_table
 from sigmawatch.sources.schemas import (
     LATENCY_BASELINES,
@@ -74,13 +72,11 @@ def narrow_detection_job(spark: SparkSession, samples: DataFrame, baselines: Dat
     return result
 
 
-def as_date_or_today(value) -> dt.date:
+def as_of_date(value) -> dt.date:
+    """The run date: ``value`` when given, else today in UTC."""
     return as_date(value) if value is not None else dt.datetime.now(dt.timezone.utc).date()
 
 
-as_of_date = as_date_or_today
-
-
 def scheduled_alert_job(spark: SparkSession, samples_path: str, latency_baselines_path: str,
                         throughput_baselines_path: str, alerts_path: str, log_path: str, as_of=None,
                         event=None, *, dedupe: bool = False) -> DataFrame:

@@ -187,3 +187,16 @@ def test_log_records_keep_null_fields(spark):
     df = spark.createDataFrame([("a", None)], "sample_uri string, labels string")
     line = json.loads(log_lines(alert_log_records(df, message="m")).first()[0])
     assert line["payload"] == {"message": "m", "labels": {"sample_uri": "a", "labels": None}}
+
+
+def test_typed_view_written_by_sample_date(spark, sf001, scratch):
+    from sigmawatch.plans.inspection import typed_view
+    from sigmawatch.sources.sinks import read_current
+
+    path = os.path.join(scratch, "typed")
+    view = typed_view(read_table(spark, os.path.join(sf001, "raw_samples.parquet"), RAW_SAMPLES))
+    J.write_typed_view(view, path)
+    J.write_typed_view(view, path)  # rerun: a newer, equal version
+    assert any(name.startswith("sample_date=") for name in os.listdir(path))
+    back = read_current(spark.read.parquet(path), ["sample_date"])
+    assert_same_rows(spark_rows(back.select(*view.columns)), spark_rows(view))

@@ -46,7 +46,9 @@ class DetectorSpec:
     ``keys`` are the series columns joined between parsed samples and baselines. ``sides`` is
     'high' or 'both'; ``low_rule`` 'band' or 'symmetric'; ``cold_start`` 'none' (no mark, no
     rows) or 'all' (no mark, no limit). ``high_join`` adds ``value > upper sigma bound`` to the
-    join itself, as the latency detector does.
+    join itself, as the latency detector does. ``extra_columns`` appends parsed sample columns
+    (for example ``machine_type``, ``ip_type``, ``sending_thread_count``) after the narrow layout,
+    which otherwise cannot tell apart series that differ only in those.
     """
 
     test: str
@@ -64,6 +66,7 @@ class DetectorSpec:
     labels: bool = True
     digits: int = 2
     threshold_digits: int = 3
+    extra_columns: tuple[str, ...] = ()
 
     def with_options(self, **changes) -> DetectorSpec:
         return replace(self, **changes)
@@ -76,7 +79,8 @@ THROUGHPUT = DetectorSpec("iperf", "Throughput", tuple(K.THROUGHPUT_KEYS), k=5,
 
 
 def narrow_columns(spec: DetectorSpec) -> list[str]:
-    return NARROW_COLUMNS if spec.labels else [c for c in NARROW_COLUMNS if c != "labels"]
+    base = NARROW_COLUMNS if spec.labels else [c for c in NARROW_COLUMNS if c != "labels"]
+    return base + list(spec.extra_columns)
 
 
 def _empty(spark, columns: list[str], schema) -> DataFrame:
@@ -113,6 +117,8 @@ def _narrow_columns(spec: DetectorSpec) -> dict[str, Column]:
         "sample_timestamp": F.col("timestamp"),
         "labels": F.col("labels") if spec.labels else F.lit(None).cast("string"),
     }
+    for extra in spec.extra_columns:
+        cols[extra] = F.col(extra)
     return cols
 
 
@@ -132,7 +138,9 @@ def detect_with_mark(samples: DataFrame, baselines: DataFrame, as_of: dt.date, s
     """Alert rows of one detector given its mark (None: no earlier alert in scope)."""
     cols = narrow_columns(spec)
     if mark is None and spec.cold_start == "none":
-        return _empty(samples.sparkSession, cols, NARROW_ALERTS)
+        return _empty(samples.sparkSession, cols, NARROW_ALERTS).select(
+            *[F.col(c) for c in cols if c in NARROW_COLUMNS],
+            *[F.lit(None).cast("string").alias(c) for c in spec.extra_columns])
     if spec.cold_start not in ("none", "all"):
         raise ValueError(f"unknown cold_start {spec.cold_start!r}")
     keys = list(spec.keys)

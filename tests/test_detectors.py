@@ -231,3 +231,11 @@ def test_network_history_mark_scope(spark):
     assert run_net(spark, rows, alerts=late) == []
     other = wide_prior(spark, machine="other")
     assert run_net(spark, rows, alerts=other) == []
+
+
+def test_extra_columns_tell_series_apart(spark):
+    spec = THROUGHPUT.with_options(k=4, extra_columns=("machine_type", "ip_type", "sending_thread_count"))
+    s = _values_samples(spark, "iperf", "Throughput")
+    rows = detect(s, thr_baseline(spark), prior(spark, "iperf", "Throughput"), AS_OF, spec).collect()
+    assert {(r.machine_type, r.ip_type, r.sending_thread_count) for r in rows} == {("n1-standard-16", "internal", "1")}
+    assert rows[0].asDict().keys() >= {"alert_condition", "machine_type"}

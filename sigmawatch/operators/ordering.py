@@ -1,9 +1,10 @@
 """Position of each row within its series, in time order, without one task per series.
 
 A window partitioned by series alone sends a whole series to one task; one hot route can hold a
-large share of all rows. Here a series is split into time buckets: rows are numbered inside each
-(series, bucket) by a window, and each bucket's offset is the number of rows of the series in the
-buckets before it, from a small per-bucket count table. The numbering equals
+large share of all rows. Here a series is split into time buckets whose width is chosen per
+series (from its count and time span) so that a bucket holds a bounded number of rows: rows are
+numbered inside each (series, bucket) by a window, and each bucket's offset is the number of
+rows of the series in the buckets before it, from a small per-bucket count table. The numbering equals
 ``row_number() over (partition by series order by time, tie)``.
 
 Neighbours then come from equi-joins on (series, position), and fixed-length look-backs from
@@ -17,24 +18,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400.0
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> list[Column]:
     return [left[c].eqNullSafe(right[prefix + c]) for c in cols]
 
 
+def time_buckets(df: DataFrame, keys: list[str], seconds: Column, *, bucket_seconds: float | None = None,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_bk``, a time bucket that grows with time, sized so no (series, bucket) is huge.
+
+    With ``bucket_seconds`` the width is fixed. Otherwise each series gets its own width from a
+    small per-series table (count and time span): a series of n rows over span s seconds uses
+    width s * rows_per_bucket / n, so a bucket holds about ``rows_per_bucket`` rows however hot
+    the series is, and a small series is one bucket.
+    """
+    d = df.withColumn("_t", seconds)
+    if bucket_seconds is not None:
+        return d.withColumn("_bk", F.floor(F.col("_t") / F.lit(bucket_seconds)).cast("long")).drop("_t")
+    spans = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
+    width = F.greatest((F.col("_t1") - F.col("_t0")) * F.lit(float(rows_per_bucket)) / F.col("_n"), F.lit(1e-6))
+    sp = spans.select(*[F.col(k).alias("_s_" + k) for k in keys], "_t0", width.alias("_w"))
+    j = d.join(sp, _null_safe(d, sp, keys, "_s_"), "inner")
+    return j.withColumn("_bk", F.floor((F.col("_t") - F.col("_t0")) / F.col("_w")).cast("long")).drop(
+        "_t", "_t0", "_w", *["_s_" + k for k in keys])
+
+
 def number_rows(df: DataFrame, keys: list[str], time_col: str, tie_col: str, *, descending: bool = False,
-                bucket_seconds: float = DAY_SECONDS, time_kind: str = "epoch", out: str = "pos") -> DataFrame:
+                bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                time_kind: str = "epoch", out: str = "pos") -> DataFrame:
     """Add ``out``: 1-based position of each row in its series ordered by (time, tie).
 
     ``descending`` numbers newest first. ``time_kind`` is 'epoch' (seconds) or 'timestamp'.
-    Keys may be NULL; NULLs form their own series.
+    Keys may be NULL; NULLs form their own series. Buckets: see ``time_buckets``.
     """
     t = F.col(time_col) if time_kind == "epoch" else F.unix_micros(time_col) / F.lit(1e6)
-    bucket = F.floor(t / F.lit(bucket_seconds))
+    d = time_buckets(df, keys, t, bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
     if descending:
-        bucket = -bucket
-    d = df.withColumn("_bk", bucket.cast("long"))
+        d = d.withColumn("_bk", -F.col("_bk"))
     counts = d.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
@@ -81,7 +103,8 @@ def look_back(numbered: DataFrame, keys: list[str], span: int, aggs: dict[str, C
 
 
 def previous_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: str, carry: list[str],
-                       *, bucket_seconds: float = DAY_SECONDS, prefix: str = "prev_") -> DataFrame:
+                       *, bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                       prefix: str = "prev_") -> DataFrame:
     """Each row with the values of the row just before it in its series (NULL for the first).
 
     Inside a (series, time bucket) the previous row comes from a window ``lag``. The first row
@@ -89,8 +112,7 @@ def previous_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: s
     table of bucket tails (one row per series and bucket, an aggregate). One shuffle of the rows
     and no task holds more than one bucket of one series.
     """
-    bucket = F.floor(F.col(time_col) / F.lit(bucket_seconds)).cast("long")
-    d = df.withColumn("_bk", bucket)
+    d = time_buckets(df, keys, F.col(time_col), bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
     order = [F.col(time_col), F.col(tie_col)]
     w = Window.partitionBy(*keys, "_bk").orderBy(*order)
     fields = [time_col, tie_col] + [c for c in carry if c not in (time_col, tie_col)]

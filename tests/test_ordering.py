@@ -56,3 +56,13 @@ def test_look_back_matches_frame(spark):
     for key in a:
         assert a[key][0] == b[key][0]
         assert (a[key][1] is None and b[key][1] is None) or abs(a[key][1] - b[key][1]) < 1e-9
+
+
+def test_adaptive_buckets_match_plain_windows(spark):
+    df = frame(spark)
+    got = number_rows(df, ["k"], "t", "uri", rows_per_bucket=7).select("uri", "pos")
+    want = df.select("uri", F.row_number().over(Window.partitionBy("k").orderBy("t", "uri")).alias("pos"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    prev = previous_in_series(df, ["k"], "t", "uri", ["v"], rows_per_bucket=7).select("uri", "prev_v")
+    lag = df.select("uri", F.lag("v").over(Window.partitionBy("k").orderBy("t", "uri")).alias("prev_v"))
+    assert sorted(prev.collect()) == sorted(lag.collect())

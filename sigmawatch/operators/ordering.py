@@ -7,9 +7,9 @@ numbered inside each (series, bucket) by a window, and each bucket's offset is t
 rows of the series in the buckets before it, from a small per-bucket count table. The numbering equals
 ``row_number() over (partition by series order by time, tie)``.
 
-Neighbours then come from equi-joins on (series, position), and fixed-length look-backs from
-windows over blocks of positions with a halo of the previous block's last rows, so every task
-holds a bounded slice of a series.
+The previous row comes from a window inside each bucket plus the previous bucket's last row, and
+fixed-length look-backs from windows over blocks of positions with a halo of the previous
+block's last rows, so every task holds a bounded slice of a series.
 """
 
 from __future__ import annotations
@@ -47,39 +47,34 @@ def time_buckets(df: DataFrame, keys: list[str], seconds: Column, *, bucket_seco
 
 def number_rows(df: DataFrame, keys: list[str], time_col: str, tie_col: str, *, descending: bool = False,
                 bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                time_kind: str = "epoch", out: str = "pos") -> DataFrame:
+                time_kind: str = "epoch", out: str = "pos", size_col: str | None = None,
+                staged: bool = True) -> DataFrame:
     """Add ``out``: 1-based position of each row in its series ordered by (time, tie).
 
     ``descending`` numbers newest first. ``time_kind`` is 'epoch' (seconds) or 'timestamp'.
-    Keys may be NULL; NULLs form their own series. Buckets: see ``time_buckets``.
+    Keys may be NULL; NULLs form their own series. Buckets: see ``time_buckets``. ``size_col``
+    adds the series' row count. With ``staged`` the input is written once (``sinks.stage``) and
+    every pass reads that copy.
     """
+    from sigmawatch.sources.sinks import stage
+
+    src = stage(df, "ordered") if staged else df
     t = F.col(time_col) if time_kind == "epoch" else F.unix_micros(time_col) / F.lit(1e6)
-    d = time_buckets(df, keys, t, bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
+    d = time_buckets(src, keys, t, bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
     if descending:
         d = d.withColumn("_bk", -F.col("_bk"))
     counts = d.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    offsets = counts.withColumns({"_off": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
+                                  "_size": F.sum("_cnt").over(Window.partitionBy(*keys))}).drop("_cnt")
     order = [F.col(time_col).desc(), F.col(tie_col).desc()] if descending else [F.col(time_col), F.col(tie_col)]
     local = d.withColumn("_loc", F.row_number().over(Window.partitionBy(*keys, "_bk").orderBy(*order)))
-    off = offsets.select(*[F.col(c).alias("_o_" + c) for c in keys], F.col("_bk").alias("_o_bk"), "_off")
+    off = offsets.select(*[F.col(c).alias("_o_" + c) for c in keys], F.col("_bk").alias("_o_bk"), "_off", "_size")
     cond = _null_safe(local, off, keys, "_o_") + [local["_bk"] == off["_o_bk"]]
-    joined = local.join(off, cond, "inner")
-    return joined.withColumn(out, (F.col("_off") + F.col("_loc")).cast("long")).drop(
-        "_bk", "_loc", "_off", "_o_bk", *["_o_" + c for c in keys])
-
-
-def series_sizes(numbered: DataFrame, keys: list[str], pos: str = "pos") -> DataFrame:
-    return numbered.groupBy(*keys).agg(F.max(pos).alias("_n"))
-
-
-def previous_row(numbered: DataFrame, keys: list[str], carry: list[str], pos: str = "pos",
-                 prefix: str = "prev_") -> DataFrame:
-    """Join each row with the row just before it in its series (inner: first rows drop out)."""
-    prev = numbered.select(*[F.col(c).alias("_p_" + c) for c in keys],
-                           (F.col(pos) + 1).alias("_p_pos"), *[F.col(c).alias(prefix + c) for c in carry])
-    cond = _null_safe(numbered, prev, keys, "_p_") + [numbered[pos] == prev["_p_pos"]]
-    return numbered.join(prev, cond, "inner").drop("_p_pos", *["_p_" + c for c in keys])
+    joined = local.join(off, cond, "inner").withColumn(out, (F.col("_off") + F.col("_loc")).cast("long"))
+    if size_col:
+        joined = joined.withColumn(size_col, F.col("_size").cast("long"))
+    return joined.drop("_bk", "_loc", "_off", "_size", "_o_bk", *["_o_" + c for c in keys])
 
 
 def look_back(numbered: DataFrame, keys: list[str], span: int, aggs: dict[str, Column], pos: str = "pos",
@@ -93,10 +88,9 @@ def look_back(numbered: DataFrame, keys: list[str], span: int, aggs: dict[str, C
     if span >= block:
         raise ValueError("span must be smaller than block")
     blk = F.floor((F.col(pos) - 1) / F.lit(block)).cast("long")
-    own = numbered.withColumns({"_blk": blk, "_halo": F.lit(False)})
-    halo = (numbered.where(F.pmod(F.col(pos) - 1, F.lit(block)) >= F.lit(block - span))
-            .withColumns({"_blk": blk + 1, "_halo": F.lit(True)}))
-    both = own.unionByName(halo)
+    in_halo = F.pmod(F.col(pos) - 1, F.lit(block)) >= F.lit(block - span)
+    copies = F.when(in_halo, F.array(blk, blk + 1)).otherwise(F.array(blk))
+    both = numbered.withColumn("_blk", F.explode(copies)).withColumn("_halo", F.col("_blk") != blk)
     w = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(-span, -1)
     out = both.withColumns({name: agg.over(w) for name, agg in aggs.items()})
     return out.where(~F.col("_halo")).drop("_blk", "_halo")
@@ -104,7 +98,7 @@ def look_back(numbered: DataFrame, keys: list[str], span: int, aggs: dict[str, C
 
 def previous_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: str, carry: list[str],
                        *, bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                       prefix: str = "prev_") -> DataFrame:
+                       prefix: str = "prev_", staged: bool = True) -> DataFrame:
     """Each row with the values of the row just before it in its series (NULL for the first).
 
     Inside a (series, time bucket) the previous row comes from a window ``lag``. The first row
@@ -112,7 +106,10 @@ def previous_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: s
     table of bucket tails (one row per series and bucket, an aggregate). One shuffle of the rows
     and no task holds more than one bucket of one series.
     """
-    d = time_buckets(df, keys, F.col(time_col), bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
+    from sigmawatch.sources.sinks import stage
+
+    src = stage(df, "ordered") if staged else df
+    d = time_buckets(src, keys, F.col(time_col), bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
     order = [F.col(time_col), F.col(tie_col)]
     w = Window.partitionBy(*keys, "_bk").orderBy(*order)
     fields = [time_col, tie_col] + [c for c in carry if c not in (time_col, tie_col)]

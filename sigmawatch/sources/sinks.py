@@ -131,3 +131,17 @@ def read_versioned(spark, path: str, schema: StructType, partition_cols: list[st
     full = StructType(fields)
     df = spark.read.schema(full).parquet(path)
     return read_current(df, partition_cols).select(*schema.fieldNames())
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate result once as Parquet below the work folder and read it back.
+
+    Multi-pass operators (several aggregates and joins over the same prepared rows) then read a
+    compact columnar copy instead of recomputing the scan, parsing and repeat removal on every
+    pass, and the plan's lineage is cut, so a lost executor recomputes from the staged files.
+    """
+    from sigmawatch.session import run_folder
+
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -266,3 +266,40 @@ def test_route_clusters_separate_distinct_shapes(spark, scratch):
     evening = {got[f"a-b-{i}"][0] for i in range(3, 6)}
     assert len(morning) == 1 and len(evening) == 1 and morning != evening
     assert {got[f"a-b-{i}"][1] for i in range(3)} == {8}
+
+
+def test_weekly_route_report(spark, sf001, data):
+    _, distinct = data
+    alerts = pq.read_table(os.path.join(sf001, "narrow_alerts.parquet")).to_pylist()
+
+    def week(day):
+        return day - dt.timedelta(days=day.weekday())
+
+    lat, thr, seen = defaultdict(list), defaultdict(list), set()
+    for r in distinct:
+        if not used(r):
+            continue
+        k = (lab(r["labels"], "sending_zone"), lab(r["labels"], "receiving_zone"), week(utc_day(r["timestamp"])))
+        seen.add(k)
+        if r["test"] == "ping" and r["metric"] == "Average Latency":
+            lat[k].append(r["value"])
+        if r["test"] == "iperf" and r["metric"] == "Throughput":
+            thr[k].append(r["value"])
+    al = defaultdict(set)
+    for a in alerts:
+        k = (a["s_zone"], a["r_zone"], week(utc_day(a["sample_timestamp"])))
+        al[k].add((a["sample_uri"], a["test"], a["metric"]))
+    got = {(r.sending_zone, r.receiving_zone, r.week_start): r for r in N.weekly_route_report(spark, sf001).collect()}
+    assert set(got) == seen | set(al)
+    for k, r in got.items():
+        xs = sorted(lat.get(k, []))
+        assert r.latency_n == len(xs) and r.alerts == len(al.get(k, ()))
+        assert close(r.latency_mean, sum(xs) / len(xs) if xs else None)
+        ts = thr.get(k, [])
+        assert close(r.throughput_mean, sum(ts) / len(ts) if ts else None)
+        if xs:
+            target = math.ceil(0.95 * len(xs))
+            ranks = [i + 1 for i, x in enumerate(xs) if x == r.latency_p95]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * len(xs) + 1
+        else:
+            assert r.latency_p95 is None

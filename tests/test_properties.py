@@ -25,3 +25,22 @@ def test_independent_of_partitioning_and_order(spark, sf001):
     shuffled = detect(t.raw_samples().repartition(7).sortWithinPartitions("sample_uri"),
                       t.throughput_baselines().repartition(3), t.narrow_alerts().repartition(2), AS_OF, spec)
     assert assert_same_rows(spark_rows(shuffled), spark_rows(plain)) > 0
+
+
+def test_independent_of_session_time_zone(spark, sf001):
+    from sigmawatch.plans import alerting as A
+    from sigmawatch.plans import analytics as N
+
+    def run():
+        return [spark_rows(A.scheduled_alert_run(spark, sf001, as_of="2024-03-31")),
+                spark_rows(A.network_history_alerts(spark, sf001, as_of="2024-03-31")),
+                spark_rows(N.hourly_latency_rollup(spark, sf001))]
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(other, utc):
+        assert_same_rows(a, b)

@@ -122,3 +122,25 @@ def previous_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: s
     joined = lagged.join(tails, cond, "left")
     prev = F.coalesce(F.col("_in"), F.col("_before"))
     return joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in carry])
+
+
+def running_max_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: str, value_col: str, out: str,
+                          *, bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                          staged: bool = True) -> DataFrame:
+    """Add ``out``: the largest ``value_col`` over the rows up to and including each row of its series.
+
+    A running maximum inside each (series, time bucket) by a window, combined with the largest
+    value of the series' earlier buckets from a small per-bucket table; NULLs are skipped.
+    """
+    from sigmawatch.sources.sinks import stage
+
+    src = stage(df, "ordered") if staged else df
+    d = time_buckets(src, keys, F.col(time_col), bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
+    upto = Window.partitionBy(*keys, "_bk").orderBy(time_col, tie_col).rowsBetween(Window.unboundedPreceding, 0)
+    inner = d.withColumn("_in", F.max(value_col).over(upto))
+    per_bucket = d.groupBy(*keys, "_bk").agg(F.max(value_col).alias("_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*[F.col(k).alias("_c_" + k) for k in keys], F.col("_bk").alias("_c_bk"),
+                              F.max("_bmax").over(earlier).alias("_before"))
+    joined = inner.join(carry, _null_safe(inner, carry, keys, "_c_") + [inner["_bk"] == carry["_c_bk"]], "left")
+    return joined.select(*df.columns, F.greatest(F.col("_in"), F.col("_before")).alias(out))

@@ -73,18 +73,24 @@ def alert_rate_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, tables_dir: str, gap_hours: float = 6.0) -> DataFrame:
     """Each route's alerts grouped into episodes: alerts at most ``gap_hours`` apart join one.
 
-    The alerts table is orders of magnitude smaller than the samples; a window per route is
-    used on it after one row per alert identity.
+    After one row per alert identity, an alert starts an episode when the route's previous alert
+    is more than the gap before it; every alert then belongs to the latest start at or before it
+    (a running maximum). Both steps use the bucketed series operators, so a route with very many
+    alerts is not gathered in one task.
     """
+    from sigmawatch.operators.ordering import previous_in_series, running_max_in_series
+
     a = tables(spark, tables_dir).narrow_alerts()
-    one = a.groupBy(*ALERT_IDENTITY, "s_zone", "r_zone").agg(
-        F.min("sample_timestamp").alias("ts"), F.max("sample_value").alias("sample_value"))
     route = ["s_zone", "r_zone", "test", "metric"]
-    w = Window.partitionBy(*route).orderBy("ts", "sample_uri")
-    gap = F.col("ts") - F.lag("ts").over(w)
-    starts = one.withColumn("_start", F.when(gap.isNull() | (gap > gap_hours * 3600.0), 1).otherwise(0))
-    ep = starts.withColumn("_ep", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    out = ep.groupBy(*route, "_ep").agg(
+    one = a.groupBy(*ALERT_IDENTITY).agg(F.min(F.struct("sample_timestamp", "s_zone", "r_zone", "sample_value"))
+                                         .alias("_r")).select(
+        *ALERT_IDENTITY, F.col("_r.s_zone").alias("s_zone"), F.col("_r.r_zone").alias("r_zone"),
+        F.col("_r.sample_timestamp").alias("ts"), F.col("_r.sample_value").alias("sample_value"))
+    prev = previous_in_series(one, route, "ts", "sample_uri", ["ts"])
+    gap = F.col("ts") - F.col("prev_ts")
+    marked = prev.withColumn("_start", F.when(F.col("prev_ts").isNull() | (gap > gap_hours * 3600.0), F.col("ts")))
+    ep = running_max_in_series(marked.drop("prev_ts"), route, "ts", "sample_uri", "_start", "_episode")
+    out = ep.groupBy(*route, "_episode").agg(
         F.min("ts").alias("_s"), F.max("ts").alias("_e"), F.count(F.lit(1)).alias("alerts"),
         F.max("sample_value").alias("max_sample_value"))
     return out.select(*route, epoch_to_timestamp("_s").alias("start"), epoch_to_timestamp("_e").alias("end"),

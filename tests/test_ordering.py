@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sigmawatch.operators.ordering import look_back, number_rows, previous_in_series
+from sigmawatch.operators.ordering import look_back, number_rows, previous_in_series, running_max_in_series
 
 
 def rows(n=400, seed=7):
@@ -66,3 +66,11 @@ def test_adaptive_buckets_match_plain_windows(spark):
     prev = previous_in_series(df, ["k"], "t", "uri", ["v"], rows_per_bucket=7).select("uri", "prev_v")
     lag = df.select("uri", F.lag("v").over(Window.partitionBy("k").orderBy("t", "uri")).alias("prev_v"))
     assert sorted(prev.collect()) == sorted(lag.collect())
+
+
+def test_running_max_matches_frame(spark):
+    df = frame(spark).withColumn("m", F.when(F.col("v") > 80, F.col("v")))  # mostly NULL
+    got = running_max_in_series(df, ["k"], "t", "uri", "m", "rmax", rows_per_bucket=5).select("uri", "rmax")
+    w = Window.partitionBy("k").orderBy("t", "uri").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("uri", F.max("m").over(w).alias("rmax"))
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -263,3 +263,34 @@ def ingest_raw_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples_path, quarantine_path = join_path(base, "samples"), join_path(base, "quarantine")
     ingest_job(spark, join_path(tables_dir, "raw_samples.parquet"), samples_path, quarantine_path)
     return read_ingested(spark, samples_path).select(*INGESTED_COLUMNS)
+
+
+def scheduled_alert_log(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The structured log records the scheduled run writes: one per alert row, as rows.
+
+    Each record carries the logger name, the resource descriptor and a payload of a fixed
+    message with the whole alert row under ``labels`` (throughput rows without a labels field).
+    """
+    from sigmawatch.plans.alerting import scheduled_alert_run
+
+    return alert_log_records(scheduled_alert_run(spark, tables_dir, as_of=as_of))
+
+
+def latency_baseline_table(spark: SparkSession, tables_dir: str, entry_date=None, days: int = 10) -> DataFrame:
+    """The latency baseline table after the day's snapshot replaced its (entry_date, window).
+
+    The stored snapshots are imported into a fresh versioned table below the work folder, the
+    day's snapshot job runs twice (a rerun changes nothing), and the current table is returned:
+    every stored row of other days and windows unchanged, and the rebuilt rows for the day.
+    """
+    from sigmawatch.plans.common import run_date
+    from sigmawatch.session import join_path, run_folder
+
+    table = join_path(run_folder(spark, "baselines"), "latency")
+    samples_path = join_path(tables_dir, "raw_samples.parquet")
+    stored = read_table(spark, join_path(tables_dir, "latency_baselines.parquet"), LATENCY_BASELINES)
+    day = run_date(entry_date, read_table(spark, samples_path, RAW_SAMPLES), "timestamp", "epoch")
+    import_baselines(stored, table)
+    baseline_snapshot_job(spark, samples_path, table, day, days)
+    baseline_snapshot_job(spark, samples_path, table, day, days)
+    return read_baseline_table(spark, table)

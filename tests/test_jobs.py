@@ -200,3 +200,22 @@ def test_typed_view_written_by_sample_date(spark, sf001, scratch):
     assert any(name.startswith("sample_date=") for name in os.listdir(path))
     back = read_current(spark.read.parquet(path), ["sample_date"])
     assert_same_rows(spark_rows(back.select(*view.columns)), spark_rows(view))
+
+
+def test_scheduled_alert_log_has_one_record_per_alert(spark, sf001):
+    rows = A.scheduled_alert_run(spark, sf001, as_of=AS_OF).collect()
+    recs = J.scheduled_alert_log(spark, sf001, as_of=AS_OF).collect()
+    assert len(recs) == len(rows) > 0
+    assert {r.payload.labels.sample_uri for r in recs} == {r.sample_uri for r in rows}
+    assert {r.payload.message for r in recs} == {"Sample alert"}
+
+
+def test_latency_baseline_table_replaces_only_the_day(spark, sf001):
+    from sigmawatch.plans.baselining import latency_baseline_snapshot
+
+    table = J.latency_baseline_table(spark, sf001, entry_date="2024-03-31")
+    day = (F.col("entry_date") == F.lit(AS_OF)) & (F.col("hist_range_days") == 10)
+    snap = latency_baseline_snapshot(spark, sf001, entry_date="2024-03-31")
+    assert_same_rows(spark_rows(table.where(day).select(*snap.columns)), spark_rows(snap))
+    stored = read_table(spark, os.path.join(sf001, "latency_baselines.parquet"), LATENCY_BASELINES)
+    assert_same_rows(spark_rows(table.where(~day).select(*stored.columns)), spark_rows(stored.where(~day)))

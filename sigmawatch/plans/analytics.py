@@ -255,12 +255,14 @@ def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: i
 def approx_distinct_series(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct series and runs per test and UTC day (HyperLogLog++), exact samples."""
     raw = tables(spark, tables_dir).raw_samples()
-    s = series_columns(raw).withColumn("day", utc_date_of_epoch("timestamp"))
+    # One row per sample first: an exact distinct count beside sketches would keep a sketch per sample.
+    s = series_columns(raw).withColumn("day", utc_date_of_epoch("timestamp")).dropDuplicates(
+        ["test", "day", "sample_uri"])
     series = F.struct(*[F.col(c) for c in K.SERIES])
     return s.groupBy("test", "day").agg(
         F.approx_count_distinct(series, rsd).alias("series"),
         F.approx_count_distinct("run_uri", rsd).alias("runs"),
-        F.countDistinct("sample_uri").alias("samples"))
+        F.count("sample_uri").alias("samples"))
 
 
 def latency_trend_forecast(spark: SparkSession, tables_dir: str, as_of=None, days: int = 14,

@@ -16,7 +16,11 @@ def tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def newest_day(df: DataFrame, column: str, kind: str) -> dt.date:
-    """UTC date of the newest value of a column: epoch seconds, timestamp or date."""
+    """UTC date of the newest value of a column (epoch seconds, timestamp or date) up to now; a
+    sample dated in the future doesn't count."""
+    now = dt.datetime.now(dt.timezone.utc)
+    limit = {"epoch": now.timestamp(), "timestamp": now}.get(kind, now.date())
+    df = df.where(F.col(column) <= F.lit(limit))
     if kind == "epoch":
         expr = utc_date_of_epoch(F.max(column))
     elif kind == "timestamp":

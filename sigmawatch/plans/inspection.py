@@ -209,6 +209,9 @@ def duplicate_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples stored more than once, with copy counts and whether the copies differ."""
     t = tables(spark, tables_dir)
     raw = t.raw_samples()
+    # Only rows of repeated samples are compared in full.
+    again = raw.groupBy(F.col("sample_uri").alias("_uri")).count().where("count >= 2")
+    raw = raw.join(again, raw["sample_uri"].eqNullSafe(again["_uri"]), "left_semi")
     # NaN compares equal to NaN in grouping, NULLs group together: a distinct full row.
     distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     per_uri = distinct_rows.groupBy("sample_uri").agg(

@@ -20,6 +20,7 @@ from sigmawatch.operators.detectors import network_history_detect
 from sigmawatch.operators.marks import last_alert_time
 from sigmawatch.operators.samples import parse_samples, select_metric
 from sigmawatch.plans.alert_reports import dedupe_alerts
+from sigmawatch.plans.baselining import metric_snapshot
 from sigmawatch.sources.readers import check_schema, read_named_table, read_table
 from sigmawatch.sources.schemas import (
     LATENCY_BASELINES,
@@ -35,9 +36,8 @@ from sigmawatch.sources.sinks import (
     append_wide_alerts,
     conform,
     materialize,
-    read_versioned,
+    replace_partitions,
     write_alert_log,
-    write_version,
 )
 
 IDENTITY = ["sample_uri", "test", "metric"]
@@ -162,21 +162,20 @@ def dedupe_alerts_job(spark: SparkSession, alerts_path: str, out_path: str, *, w
 
 
 # ---------------------------------------------------------------------------------------------
-# Baseline snapshots: a versioned table partitioned by (entry_date, hist_range_days). Writing a
-# snapshot adds a new version of its partition; readers see the newest version, so the day's
-# snapshot is replaced, all other snapshots stay, and a rerun gives the same table.
+# Baseline snapshots: a table partitioned by (entry_date, hist_range_days). A snapshot, even one
+# without rows, replaces its partition; all others stay, and a rerun gives the same table.
 
 SNAPSHOT_PARTITIONS = ["entry_date", "hist_range_days"]
 
 
 def read_baseline_table(spark: SparkSession, path: str, *, throughput: bool = False) -> DataFrame:
     schema = THROUGHPUT_BASELINES if throughput else LATENCY_BASELINES
-    return read_versioned(spark, path, schema, SNAPSHOT_PARTITIONS)
+    return read_table(spark, path, schema)
 
 
-def import_baselines(baselines: DataFrame, path: str) -> int:
-    """Store existing snapshots (e.g. an unpartitioned export) as one version of a snapshot table."""
-    return write_version(baselines, path, SNAPSHOT_PARTITIONS)
+def import_baselines(baselines: DataFrame, path: str) -> None:
+    """Store existing snapshots (e.g. an unpartitioned export) in a snapshot table."""
+    replace_partitions(baselines, path, SNAPSHOT_PARTITIONS)
 
 
 def baseline_snapshot_job(spark: SparkSession, samples_path: str, table_path: str, entry_date, days: int = 10,
@@ -187,14 +186,23 @@ def baseline_snapshot_job(spark: SparkSession, samples_path: str, table_path: st
     samples = parse_samples(select_metric(read_table(spark, samples_path, RAW_SAMPLES), spec.test, spec.metric))
     rows = snapshot_stats(samples, list(spec.keys), entry_date, days).select(*schema.fieldNames())
     rows = materialize(rows)
-    write_version(rows, table_path, SNAPSHOT_PARTITIONS)
+    replace_partitions(rows, table_path, SNAPSHOT_PARTITIONS, [(as_date(entry_date), days)])
     return rows
 
 
-def baseline_backfill_job(spark: SparkSession, snapshots: DataFrame, table_path: str) -> DataFrame:
-    """Replace the snapshots of every (entry_date, window) present in ``snapshots``."""
+def metric_snapshot_job(spark: SparkSession, samples_path: str, table_path: str, entry_date,
+                        days: int = 10) -> DataFrame:
+    """Build the day's snapshot of every test, metric and unit, and replace it with all its columns."""
+    rows = materialize(metric_snapshot(read_table(spark, samples_path, RAW_SAMPLES), entry_date, days))
+    replace_partitions(rows, table_path, SNAPSHOT_PARTITIONS, [(as_date(entry_date), days)])
+    return rows
+
+
+def baseline_backfill_job(spark: SparkSession, snapshots: DataFrame, table_path: str,
+                          replaced: list[tuple] | None = None) -> DataFrame:
+    """Replace the snapshots of every (entry_date, window) in ``snapshots`` or ``replaced``."""
     rows = materialize(snapshots)
-    write_version(rows, table_path, SNAPSHOT_PARTITIONS)
+    replace_partitions(rows, table_path, SNAPSHOT_PARTITIONS, replaced)
     return rows
 
 
@@ -224,15 +232,17 @@ def ingest_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_job(spark: SparkSession, source_path: str, samples_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Read raw sample files strictly, drop repeats, quarantine invalid rows, write by UTC date.
 
-    Files that do not fit the declared schema fail the job. Valid rows become a new version of
-    exactly the sample dates present in the input; a rerun writes the same data.
+    Files that do not fit the declared schema fail the job. Both outputs are replaced for exactly
+    the sample dates present in the input, so a corrected sample leaves the quarantine, and a rerun
+    writes the same data.
     """
     check_schema(spark, source_path, RAW_SAMPLES)
     raw = spark.read.schema(RAW_SAMPLES).parquet(source_path)
     valid, bad = ingest_samples(raw)
     valid, bad = materialize(valid), materialize(bad)
-    version = write_version(valid, samples_path, ["sample_date"])
-    write_version(bad, quarantine_path, ["sample_date"], version)
+    dates = [tuple(r) for r in valid.select("sample_date").union(bad.select("sample_date")).distinct().collect()]
+    replace_partitions(valid, samples_path, ["sample_date"], dates)
+    replace_partitions(bad, quarantine_path, ["sample_date"], dates)
     return valid, bad
 
 
@@ -243,12 +253,12 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql.types import DateType, StructField, StructType
 
     schema = StructType(list(RAW_SAMPLES.fields) + [StructField("sample_date", DateType(), True)])
-    return read_versioned(spark, path, schema, ["sample_date"])
+    return read_table(spark, path, schema)
 
 
-def write_typed_view(typed: DataFrame, path: str) -> int:
-    """Store typed samples partitioned by sample_date (a new version of each date present)."""
-    return write_version(typed, path, ["sample_date"])
+def write_typed_view(typed: DataFrame, path: str) -> None:
+    """Store typed samples partitioned by sample_date, replacing the dates present."""
+    replace_partitions(typed, path, ["sample_date"])
 
 
 def ingest_raw_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +289,7 @@ def scheduled_alert_log(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 def latency_baseline_table(spark: SparkSession, tables_dir: str, entry_date=None, days: int = 10) -> DataFrame:
     """The latency baseline table after the day's snapshot replaced its (entry_date, window).
 
-    The stored snapshots are imported into a fresh versioned table below the work folder, the
+    The stored snapshots are imported into a fresh table below the work folder, the
     day's snapshot job runs twice (a rerun changes nothing), and the current table is returned:
     every stored row of other days and windows unchanged, and the rebuilt rows for the day.
     """

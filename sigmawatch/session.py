@@ -28,13 +28,16 @@ def build_session(master: str = "local[*]", app_name: str = "sigmawatch", **conf
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, stream checkpoints and staged results.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder). Only when the
-    session has none, as in a local test run, a fresh folder is made and registered.
+    Read from ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder). A local session
+    without one, as in a test run, gets a fresh folder; on a cluster that is an error, because
+    executors don't see each other's disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="sigmawatch-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)

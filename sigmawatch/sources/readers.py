@@ -10,12 +10,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sigmawatch.session import join_path
 from sigmawatch.sources.schemas import TABLE_SCHEMAS
 
 
+VERSION_COLUMN = "_version"
+LEDGER = "_ledger"
+
+
 class SchemaMismatch(ValueError):
     """Raised when stored files do not fit the declared schema."""
 
@@ -28,26 +33,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail unless every declared column is stored under the same name and type."""
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    """Fail unless every file stores every declared column under the same name and type."""
     problems = []
-    for f in schema.fields:
-        if f.name not in stored:
-            problems.append(f"missing column {f.name}")
-        elif stored[f.name] != f.dataType:
-            problems.append(f"column {f.name} is {stored[f.name].simpleString()}, "
-                            f"expected {f.dataType.simpleString()}")
+    for file in spark.read.parquet(path).inputFiles():
+        stored = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        for f in schema.fields:
+            if f.name not in stored:
+                problems.append(f"{file}: missing column {f.name}")
+            elif stored[f.name] != f.dataType:
+                problems.append(f"{file}: column {f.name} is {stored[f.name].simpleString()}, "
+                                f"expected {f.dataType.simpleString()}")
     if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        raise SchemaMismatch("; ".join(problems))
+
+
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the partition versions in force, for a table whose partitions are replaced."""
+    ledger = spark.read.parquet(join_path(path, LEDGER))
+    keys = [c for c in ledger.columns if c not in (VERSION_COLUMN, "filled")]
+    newest = ledger.groupBy(*keys).agg(F.max(F.struct(VERSION_COLUMN, "filled")).alias("v")).collect()
+    return [join_path(path, *(f"{k}={'__HIVE_DEFAULT_PARTITION__' if row[k] is None else row[k]}" for k in keys),
+                      f"{VERSION_COLUMN}={row['v'][VERSION_COLUMN]}") for row in newest if row["v"]["filled"]]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, *, strict: bool = False,
                missing_ok: bool = False) -> DataFrame:
-    """Read Parquet with a declared schema; optionally fail on files that do not fit it."""
+    """Read Parquet with a declared schema; optionally fail on files that do not fit it.
+
+    Of a table whose partitions are replaced by later writes, only rows in force are read.
+    """
     if missing_ok and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     if strict:
         check_schema(spark, path, schema)
+    if path_exists(spark, join_path(path, LEDGER)):
+        folders = _current_folders(spark, path)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
     return spark.read.schema(schema).parquet(path)
 
 

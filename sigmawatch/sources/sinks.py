@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sigmawatch.session import join_path, work_dir
+from sigmawatch.sources.readers import LEDGER, VERSION_COLUMN
 from sigmawatch.sources.schemas import NARROW_ALERTS, WIDE_ALERTS
-from sigmawatch.session import work_dir
 
 
 class AppendFailed(RuntimeError):
@@ -85,19 +86,11 @@ def write_alert_log(records: DataFrame, path: str, batch_size: int = 100) -> Non
     (log_lines(records).write.mode("append").option("maxRecordsPerFile", batch_size).text(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; all other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 # ---------------------------------------------------------------------------------------------
 # Replacing partitions without deleting files: every write appends a new version of the
-# partitions it holds, and readers see only the newest version of each partition. A rerun
-# writes a newer, equal version; nothing stored earlier is removed by the jobs.
-
-VERSION_COLUMN = "_version"
-
+# partitions it replaces. A ledger beside the data names the version in force, so a partition can
+# also become empty, and readers open only files in force. The ledger is written last: what a
+# failed write leaves behind is never read.
 
 def new_version() -> int:
     import time
@@ -121,16 +114,17 @@ def read_current(df: DataFrame, partition_cols: list[str]) -> DataFrame:
                    + [df[VERSION_COLUMN] == newest[VERSION_COLUMN]], "left_semi").drop(VERSION_COLUMN)
 
 
-def read_versioned(spark, path: str, schema: StructType, partition_cols: list[str]) -> DataFrame:
-    """Read a versioned table written by ``write_version`` with its declared schema."""
-    from pyspark.sql.types import LongType, StructField
-
-    fields = list(schema.fields)
-    if VERSION_COLUMN not in schema.fieldNames():
-        fields.append(StructField(VERSION_COLUMN, LongType(), True))
-    full = StructType(fields)
-    df = spark.read.schema(full).parquet(path)
-    return read_current(df, partition_cols).select(*schema.fieldNames())
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                       replaced: list[tuple] | None = None) -> None:
+    """Make ``df`` the content of its partitions of a table, and of those in ``replaced`` (values in
+    order of ``partition_cols``), which are empty afterwards if ``df`` has no rows for them."""
+    version = write_version(df, path, partition_cols)
+    filled = {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
+    schema = df.select(*partition_cols).schema.add(VERSION_COLUMN, "long").add("filled", "boolean")
+    rows = [(*p, version, p in filled) for p in filled | set(replaced or ())]
+    if rows:
+        (df.sparkSession.createDataFrame(rows, schema).coalesce(1)
+         .write.mode("append").parquet(join_path(path, LEDGER)))
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

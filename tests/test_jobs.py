@@ -191,14 +191,13 @@ def test_log_records_keep_null_fields(spark):
 
 def test_typed_view_written_by_sample_date(spark, sf001, scratch):
     from sigmawatch.plans.inspection import typed_view
-    from sigmawatch.sources.sinks import read_current
 
     path = os.path.join(scratch, "typed")
     view = typed_view(read_table(spark, os.path.join(sf001, "raw_samples.parquet"), RAW_SAMPLES))
     J.write_typed_view(view, path)
-    J.write_typed_view(view, path)  # rerun: a newer, equal version
+    J.write_typed_view(view, path)  # rerun: replaces the dates
     assert any(name.startswith("sample_date=") for name in os.listdir(path))
-    back = read_current(spark.read.parquet(path), ["sample_date"])
+    back = read_table(spark, path, view.schema)
     assert_same_rows(spark_rows(back.select(*view.columns)), spark_rows(view))
 
 
@@ -219,3 +218,61 @@ def test_latency_baseline_table_replaces_only_the_day(spark, sf001):
     assert_same_rows(spark_rows(table.where(day).select(*snap.columns)), spark_rows(snap))
     stored = read_table(spark, os.path.join(sf001, "latency_baselines.parquet"), LATENCY_BASELINES)
     assert_same_rows(spark_rows(table.where(~day).select(*stored.columns)), spark_rows(stored.where(~day)))
+
+
+SAMPLE = ("ping", "Average Latency", 5.0, "us", 1711800000.0, "|ip_type:internal|", "u1", "r1")
+
+
+def _upload(spark, path, *rows):
+    spark.createDataFrame([SAMPLE[:2] + (v,) + SAMPLE[3:6] + (u, "r1") for u, v in rows], RAW_SAMPLES).write.parquet(path)
+    return path
+
+
+def test_corrected_sample_leaves_the_quarantine(spark, scratch):
+    good, bad = os.path.join(scratch, "samples"), os.path.join(scratch, "quarantine")
+    J.ingest_job(spark, _upload(spark, os.path.join(scratch, "a"), ("u1", None), ("u2", 1.0)), good, bad)
+    J.ingest_job(spark, _upload(spark, os.path.join(scratch, "b"), ("u1", 3.0), ("u2", 1.0)), good, bad)
+    assert {r.sample_uri for r in J.read_ingested(spark, good).collect()} == {"u1", "u2"}
+    assert read_table(spark, bad, RAW_SAMPLES).count() == 0
+
+
+def test_ingest_checks_every_file(spark, scratch):
+    from sigmawatch.sources.readers import SchemaMismatch
+
+    source = _upload(spark, os.path.join(scratch, "in"), ("u1", 1.0))
+    spark.read.parquet(source).drop("value").write.mode("append").parquet(source)
+    with pytest.raises(SchemaMismatch):
+        J.ingest_job(spark, source, os.path.join(scratch, "s"), os.path.join(scratch, "q"))
+
+
+def test_empty_snapshot_replaces_the_stored_one(spark, scratch):
+    source = _upload(spark, os.path.join(scratch, "in"), ("u1", 1.0), ("u2", 2.0))
+    table = os.path.join(scratch, "metric")
+    first = J.metric_snapshot_job(spark, source, table, "2024-03-31")
+    assert first.count() == 1
+    assert_same_rows(spark_rows(read_table(spark, table, first.schema)), spark_rows(first))
+    empty = os.path.join(scratch, "none")
+    spark.createDataFrame([], RAW_SAMPLES).write.parquet(empty)
+    J.metric_snapshot_job(spark, empty, table, "2024-03-31")
+    assert read_table(spark, table, first.schema).count() == 0
+
+
+def test_detection_reads_ingested_samples_and_built_snapshots(spark, sf001, scratch):
+    source = os.path.join(sf001, "raw_samples.parquet")
+    good, table = os.path.join(scratch, "samples"), os.path.join(scratch, "latency")
+    for _ in range(2):
+        J.ingest_job(spark, source, good, os.path.join(scratch, "quarantine"))
+        J.baseline_snapshot_job(spark, good, table, "2024-03-25", 10)
+    alerts = os.path.join(scratch, "alerts")
+    copy_table(spark, os.path.join(sf001, "narrow_alerts.parquet"), alerts, NARROW_ALERTS)
+    out = J.scheduled_alert_job(spark, good, table, os.path.join(sf001, "throughput_baselines.parquet"), alerts,
+                                os.path.join(scratch, "log"), as_of=AS_OF)
+    assert out.count() > 0
+    assert out.groupBy("sample_uri", "test", "metric").count().where("count > 1").count() == 0
+
+
+def test_future_sample_does_not_move_the_run_date(spark):
+    from sigmawatch.plans.common import run_date
+
+    times = spark.createDataFrame([(1711800000.0,), (4102444800.0,)], "timestamp double")
+    assert run_date(None, times, "timestamp", "epoch") == dt.date(2024, 3, 30)

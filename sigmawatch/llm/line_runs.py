@@ -120,17 +120,17 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Nulls and texts without repeats stay as they are. Other columns are untouched; columns named
     n_gone are replaced.
     """
-    gone = stage(repeated_lines(docs, min_words).select(F.col("doc_id").alias("_id"), "gone"), "gone")
-    size = gone.agg(F.coalesce(F.sum(F.size("gone")), F.lit(0))).first()[0]
+    gone = stage(repeated_lines(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("_gone").alias("_gone")), "gone")
+    size = gone.agg(F.coalesce(F.sum(F.size("_gone")), F.lit(0))).first()[0]
     marked = docs.drop("n_gone").join(
         small_side(gone, size), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)) == F.col("_id"), "left")
-    marked = marked.withColumn("_lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n")))
-    left = F.expr("""array_join(transform(array_except(sequence(0L, size(_lines) - 1L), gone),
+    marked = marked.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n")))
+    left = F.expr("""array_join(transform(array_except(sequence(0L, size(_lines) - 1L), _gone),
                                           i -> _lines[int(i)]), '\n')""")
     return marked.select(
-        *[F.when(F.col("gone").isNull(), F.col(c)).otherwise(left).alias(c) if c == "text" else F.col(c)
+        *[F.when(F.col("_gone").isNull(), F.col(c)).otherwise(left).alias(c) if c == "text" else F.col(c)
           for c in docs.columns if c != "n_gone"],
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_gone"))
+        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_gone"))
 
 
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 SIZE = len(ALPHABET) + 1
 #: The models are counted from at most so many documents, those with the smallest id hashes.
 SAMPLE_DOCS = 4000
+#: Weight of a character's own share in the chances after another, in pairs.
+LEAN = 20
 #: Least mean log-likelihood ratio, in nats a character pair.
 LEAST_RATIO = 0.5
 
@@ -66,14 +68,20 @@ def pair_ratios(samples: DataFrame) -> list[float]:
     place = f"locate(substr(text, i + %d, 1), '{ALPHABET}')"
     pairs = samples.where("length(text) > 1").select("random", F.explode(F.expr(
         f"transform(sequence(1, length(text) - 1), i -> {place % 0} * {SIZE} + {place % 1})")).alias("pair"))
-    counts = {True: [0.5] * SIZE**2, False: [0.5] * SIZE**2}
+    counts = {True: [0] * SIZE**2, False: [0] * SIZE**2}
     for row in pairs.where("random IS NOT NULL").groupBy("random", "pair").count().collect():
         counts[row["random"]][row["pair"]] += row["count"]
+    chances = {kind: _chances(found) for kind, found in counts.items()}
+    return [math.log(r / p) for r, p in zip(chances[True], chances[False])]
+
+
+def _chances(pairs: list[int]) -> list[float]:
+    """The chance of every character after every other; rare ones lean on the character's own share."""
+    alone = [sum(pairs[b::SIZE]) + 0.5 for b in range(SIZE)]
     out = []
     for a in range(SIZE):
-        part = slice(a * SIZE, (a + 1) * SIZE)
-        random, plain = counts[True][part], counts[False][part]
-        out += [math.log(r / sum(random)) - math.log(p / sum(plain)) for r, p in zip(random, plain)]
+        row = pairs[a * SIZE : (a + 1) * SIZE]
+        out += [(n + LEAN * s / sum(alone)) / (sum(row) + LEAN) for n, s in zip(row, alone)]
     return out
 
 

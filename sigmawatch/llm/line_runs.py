@@ -120,7 +120,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Nulls and texts without repeats stay as they are. Other columns are untouched; columns named
     n_gone are replaced.
     """
-    gone = stage(repeated_lines(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("_gone").alias("_gone")), "gone")
+    gone = stage(repeated_lines(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("gone").alias("_gone")), "gone")
     size = gone.agg(F.coalesce(F.sum(F.size("_gone")), F.lit(0))).first()[0]
     marked = docs.drop("n_gone").join(
         small_side(gone, size), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)) == F.col("_id"), "left")

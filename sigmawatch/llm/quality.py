@@ -159,4 +159,6 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the default policy, with their columns as they are."""
     judged = ledger(docs.select("text", F.struct("*").alias("_row")))
-    return judged.where(accepts(DEFAULT_POLICY)).select("_row.*")
+    # A filter would be pushed below the measurements, each copied wherever another one uses it.
+    kept = judged.select(F.explode(F.when(accepts(DEFAULT_POLICY), F.array("_row"))).alias("_row"))
+    return kept.select("_row.*")

@@ -16,6 +16,7 @@ from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,7 @@ class Codec:
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
         self.single = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         self.size = 1 + max(self.bytes)
+        self.strings = pa.array([self.bytes.get(i) for i in range(self.size)], pa.binary())
         self.merges, self.merged = {}, []
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -146,6 +148,17 @@ class Codec:
         """The vocabulary strings of the ids, joined; bytes that aren't UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """``decode`` for a column of id lists, without a Python object for each id."""
+        ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0))
+        offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())])
+        strings = pa.ListArray.from_arrays(offsets, self.strings.take(lists.flatten()))
+        joined = pc.binary_join(strings, b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:  # some ids don't end where a character does
+            return pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+
 
 _CODECS: dict[str, Codec] = {}
 
@@ -191,8 +204,7 @@ def encode(docs: DataFrame, coder: Codec, text: str = "text", ids: str = "ids")
 def decode(docs: DataFrame, coder: Codec, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text of its token ids; null ids give an empty text."""
     def rows(part: pa.RecordBatch) -> list[pa.Array]:
-        lists = part.column(part.schema.get_field_index(ids)).to_pylist()
-        return [pa.array([coder.decode(x or ()) for x in lists], pa.string())]
+        return [coder.decode_all(part.column(part.schema.get_field_index(ids)))]
 
     return _with(docs, {text: StringType()}, rows)
 

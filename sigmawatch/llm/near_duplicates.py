@@ -6,7 +6,8 @@ sorted order. Neighbours are gathered into clusters. A cluster that fits into a
 there on its full shingle sets. A larger one is sorted by every tree in turn, which brings the
 documents with the longest common signature prefixes together, as deep as the region needs, and is
 compared in runs of that order; the runs also hold the documents that agree with most others,
-through which the runs of a large group of copies stay linked.
+through which the runs of a large group of copies stay linked. Neighbours that no run held together
+and no link connects yet are then compared in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -76,10 +77,15 @@ def _tree(t: int | str) -> str:
     return f"substring(signature, {4 * DEPTH} * {t} + 1, {4 * DEPTH})"
 
 
+def _region(t: int | str) -> str:
+    """Name of a row's region in a tree: the rows that agree on the tree's first hashes."""
+    return f"xxhash64({t}, {_tree(t)})"
+
+
 def clusters(sketched: DataFrame) -> DataFrame:
     """key, root and weight (how many documents share its regions) of sets that have neighbours."""
     regions = sketched.where("n_shingles > 0").select(
-        "key", F.explode(F.array(*[F.expr(f"xxhash64({t}, {_tree(t)})") for t in range(TREES)])).alias("region"))
+        "key", F.explode(F.array(*[F.expr(_region(t)) for t in range(TREES)])).alias("region"))
     shared = regions.groupBy("region").agg(
         F.min("key").alias("root"), F.max("key").alias("other"), F.count("*").alias("weight")).where("root <> other")
     near = stage(regions.join(shared, "region").groupBy("key", "root").agg(F.sum("weight").alias("weight")), "near")
@@ -88,8 +94,9 @@ def clusters(sketched: DataFrame) -> DataFrame:
     return weights.join(found.withColumnRenamed("node", "key"), "key")
 
 
-def runs(sketched: DataFrame) -> DataFrame:
-    """run and key: which sets are to be compared with each other in one task."""
+def runs(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """run and key: which sets are to be compared with each other in one task; and the places of
+    the sets of large clusters: key, root, length of a run, region and run in each tree."""
     sets = sketched.groupBy("key").agg(F.min("n_shingles").alias("n_shingles"))
     members = stage(clusters(sketched).join(sets, "key"), "members")
     sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
@@ -102,14 +109,38 @@ def runs(sketched: DataFrame) -> DataFrame:
         F.min("signature").alias("signature"))
     ordered = (split.join(signatures, "key")
                .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-               .select("key", "root", "length", "tree",
+               .select("key", "root", "length", "tree", F.expr(_region("tree")).alias("region"),
                        F.expr(f"concat({_tree('tree')}, signature)").alias("place"))
                .repartitionByRange("root", "tree", "place").sortWithinPartitions("root", "tree", "place"))
     numbered = stage(ordered.withColumn("row", F.monotonically_increasing_id()).select(
-        "key", "root", F.expr("xxhash64(root, tree, row div length)").alias("run")), "ordered")
+        "key", "root", "length", "region", F.expr("xxhash64(root, tree, row div length)").alias("run")), "ordered")
     hubs = split.groupBy("root", F.expr(f"pmod(key, {HUBS})")).agg(F.max(F.struct("weight", "key")).alias("hub"))
     shared = numbered.select("root", "run").distinct().join(hubs, "root").select("run", F.col("hub.key").alias("key"))
-    return stage(whole.unionByName(numbered.select("run", "key")).unionByName(shared).distinct(), "runs")
+    return stage(whole.unionByName(numbered.select("run", "key")).unionByName(shared).distinct(), "runs"), numbered
+
+
+def cut_regions(ordered: DataFrame, found: DataFrame) -> DataFrame:
+    """run and key for neighbours that the order put into different runs, if links don't connect them.
+
+    A region's sets outside its largest connected part are compared with all sets of the region,
+    in blocks of half a run each.
+    """
+    members = ordered.join(found.select("key", F.col("root").alias("part")), "key", "left").withColumn(
+        "part", F.coalesce("part", "key"))
+    parts = members.groupBy("region", "part").agg(
+        F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"), F.min("length").alias("length"))
+    cut = parts.groupBy("region").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.min("length").alias("length"),
+    ).where("parts > 1 AND low <> high").selectExpr(
+        "region", "most.part AS most", "IF(n <= length, 1, ceil(2 * n / length)) AS blocks",
+        "IF(n <= length, 1, ceil(2 * (n - most.n) / length)) AS rest_blocks")
+    rows = stage(members.select("key", "region", "part").join(cut, "region"), "cut")
+    every = rows.selectExpr("key", "region", "pmod(xxhash64(key), blocks) AS block",
+                            "explode(sequence(0, rest_blocks - 1)) AS rest_block")
+    rest = rows.where("part <> most").selectExpr(
+        "key", "region", "explode(sequence(0, blocks - 1)) AS block", "pmod(xxhash64(key), rest_blocks) AS rest_block")
+    return stage(every.unionByName(rest).selectExpr("xxhash64(region, block, rest_block) AS run", "key").distinct(), "runs")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, rows: int, width: int) -> DataFrame:
@@ -177,11 +208,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     doc_id each get their own result; a null doc_id never is the smallest unless all are null.
     """
     sketched = stage(sketches(docs, width), "sketches")
-    compared = runs(sketched)
+    compared, ordered = runs(sketched)
     wanted = stage(sketched.join(compared.select("key").distinct(), "key").groupBy("key").agg(
         F.min("doc_id").alias("_id")), "wanted")
-    sets = full_sets(docs, wanted, wanted.count(), width)
-    found = components(links(compared.join(sets, "key"), share)).withColumnRenamed("node", "key")
+    sets = stage(full_sets(docs, wanted, wanted.count(), width), "sets")
+    near = stage(links(compared.join(sets, "key"), share), "links")
+    found = components(near).withColumnRenamed("node", "key")
+    more = links(cut_regions(ordered, found).join(sets, "key"), share)
+    found = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")).unionByName(more)
+                       ).withColumnRenamed("node", "key")
     rows = sketched.drop("signature").join(found, "key", "left").withColumn(
         "root", F.coalesce("root", "key"))
     least = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))

@@ -3,11 +3,11 @@
 Each document's set of word shingles gets a signature of minimum hashes. A tree of the forest is
 one order of these hashes; documents that agree on a tree's first hashes are neighbours in its
 sorted order. Neighbours are gathered into clusters. A cluster that fits into a task is compared
-there on its full shingle sets. A larger one is sorted by every tree in turn, which brings the
-documents with the longest common signature prefixes together, as deep as the region needs, and is
-compared in runs of that order; the runs also hold the documents that agree with most others,
-through which the runs of a large group of copies stay linked. Neighbours that no run held together
-and no link connects yet are then compared in pairs of blocks.
+there on its full shingle sets. A larger one is sorted by every tree, which brings the documents
+with the longest common signature prefixes together, as deep as the region needs. The runs of the
+first trees' orders are compared first, each with the documents that agree with most others, which
+connects most of a large group of copies. Then the neighbours in all trees that were not compared
+and that no link connects yet are compared as well.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ TREES, DEPTH = 20, 3
 MULTIPLIERS = bytetext.mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 #: A run compared in one task has at most so many documents and shingles.
 RUN_DOCS, RUN_SHINGLES = 600, 3_000_000
-#: Documents per large cluster that take part in all of its runs.
+#: Trees whose runs are compared whole; of the others only what is not connected by then.
+FIRST_TREES = 4
+#: Documents per large cluster that take part in all of its first runs.
 HUBS = 8
 
 
@@ -96,7 +98,7 @@ def clusters(sketched: DataFrame) -> DataFrame:
 
 def runs(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """run and key: which sets are to be compared with each other in one task; and the places of
-    the sets of large clusters: key, root, length of a run, region and run in each tree."""
+    the sets of large clusters that have neighbours: key, root, length of a run, tree, region, run."""
     sets = sketched.groupBy("key").agg(F.min("n_shingles").alias("n_shingles"))
     members = stage(clusters(sketched).join(sets, "key"), "members")
     sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
@@ -107,40 +109,52 @@ def runs(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
         f"greatest(2, least({RUN_DOCS}, CAST({RUN_SHINGLES} * n / shingles AS INT)))").alias("length"))
     signatures = sketched.join(split.select("key"), "key", "left_semi").groupBy("key").agg(
         F.min("signature").alias("signature"))
-    ordered = (split.join(signatures, "key")
-               .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-               .select("key", "root", "length", "tree", F.expr(_region("tree")).alias("region"),
-                       F.expr(f"concat({_tree('tree')}, signature)").alias("place"))
-               .repartitionByRange("root", "tree", "place").sortWithinPartitions("root", "tree", "place"))
-    numbered = stage(ordered.withColumn("row", F.monotonically_increasing_id()).select(
-        "key", "root", "length", "region", F.expr("xxhash64(root, tree, row div length)").alias("run")), "ordered")
+    placed = split.join(signatures, "key").withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
+        "key", "root", "length", "tree", F.expr(_region("tree")).alias("region"),
+        F.expr(f"concat({_tree('tree')}, signature)").alias("place"))
+    shared = placed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (placed.join(shared, "region", "left_semi")
+               .repartitionByRange("root", "tree", "place").sortWithinPartitions("root", "tree", "place")
+               .withColumn("row", F.monotonically_increasing_id()))
+    numbered = stage(ordered.select("key", "root", "length", "tree", "region",
+                                    F.expr("xxhash64(root, tree, row div length)").alias("run")), "ordered")
+    first = numbered.where(F.col("tree") < FIRST_TREES)
     hubs = split.groupBy("root", F.expr(f"pmod(key, {HUBS})")).agg(F.max(F.struct("weight", "key")).alias("hub"))
-    shared = numbered.select("root", "run").distinct().join(hubs, "root").select("run", F.col("hub.key").alias("key"))
-    return stage(whole.unionByName(numbered.select("run", "key")).unionByName(shared).distinct(), "runs"), numbered
+    common = first.select("root", "run").distinct().join(hubs, "root").select("run", F.col("hub.key").alias("key"))
+    return stage(whole.unionByName(first.select("run", "key")).unionByName(common).distinct(), "runs"), numbered
 
 
-def cut_regions(ordered: DataFrame, found: DataFrame) -> DataFrame:
-    """run and key for neighbours that the order put into different runs, if links don't connect them.
+def open_regions(ordered: DataFrame, found: DataFrame) -> DataFrame:
+    """run and key for neighbours that were not compared yet, if links don't connect them.
 
-    A region's sets outside its largest connected part are compared with all sets of the region,
-    in blocks of half a run each.
+    A region that lies in one run of its tree is compared there. Regions that were cut are taken
+    together by their largest connected part, so that a pair meets once and not in every tree;
+    the sets outside that part are compared with all, in blocks of half a run each.
     """
     members = ordered.join(found.select("key", F.col("root").alias("part")), "key", "left").withColumn(
         "part", F.coalesce("part", "key"))
     parts = members.groupBy("region", "part").agg(
-        F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"), F.min("length").alias("length"))
-    cut = parts.groupBy("region").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts"),
-        F.min("low").alias("low"), F.max("high").alias("high"), F.min("length").alias("length"),
-    ).where("parts > 1 AND low <> high").selectExpr(
-        "region", "most.part AS most", "IF(n <= length, 1, ceil(2 * n / length)) AS blocks",
-        "IF(n <= length, 1, ceil(2 * (n - most.n) / length)) AS rest_blocks")
-    rows = stage(members.select("key", "region", "part").join(cut, "region"), "cut")
-    every = rows.selectExpr("key", "region", "pmod(xxhash64(key), blocks) AS block",
-                            "explode(sequence(0, rest_blocks - 1)) AS rest_block")
-    rest = rows.where("part <> most").selectExpr(
-        "key", "region", "explode(sequence(0, blocks - 1)) AS block", "pmod(xxhash64(key), rest_blocks) AS rest_block")
-    return stage(every.unionByName(rest).selectExpr("xxhash64(region, block, rest_block) AS run", "key").distinct(), "runs")
+        F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"), F.min("tree").alias("tree"))
+    regions = parts.groupBy("region").agg(
+        F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts"), F.min("low").alias("low"),
+        F.max("high").alias("high"), F.min("tree").alias("tree"),
+    ).where(f"parts > 1 AND (low <> high OR tree >= {FIRST_TREES})").selectExpr(
+        "region", "low = high AS whole", "IF(low = high, low, most.part) AS place", "most.part AS most")
+    rows = stage(members.join(regions, "region").groupBy("place", "key").agg(
+        F.expr("bool_or(part <> most)").alias("rest"), F.expr("bool_and(whole)").alias("whole"),
+        F.min("length").alias("length")), "open")
+    sizes = rows.groupBy("place").agg(
+        F.count("*").alias("n"), F.expr("count_if(rest)").alias("n_rest"), F.min("length").alias("length"),
+        F.expr("bool_and(whole)").alias("whole")).selectExpr(
+        "place", "IF(whole OR n <= length, 1, ceil(2 * n / length)) AS blocks",
+        "IF(whole OR n <= length, 1, ceil(2 * n_rest / length)) AS rest_blocks")
+    placed = rows.join(sizes, "place")
+    every = placed.selectExpr("key", "place", "pmod(xxhash64(key), blocks) AS block",
+                              "explode(sequence(0, rest_blocks - 1)) AS rest_block")
+    rest = placed.where("rest").selectExpr("key", "place", "explode(sequence(0, blocks - 1)) AS block",
+                                           "pmod(xxhash64(key), rest_blocks) AS rest_block")
+    return stage(every.unionByName(rest).selectExpr("xxhash64(place, block, rest_block) AS run", "key").distinct(),
+                 "runs")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, rows: int, width: int) -> DataFrame:
@@ -209,12 +223,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     """
     sketched = stage(sketches(docs, width), "sketches")
     compared, ordered = runs(sketched)
-    wanted = stage(sketched.join(compared.select("key").distinct(), "key").groupBy("key").agg(
+    keys = compared.select("key").unionByName(ordered.select("key")).distinct()
+    wanted = stage(sketched.join(keys, "key").groupBy("key").agg(
         F.min("doc_id").alias("_id")), "wanted")
     sets = stage(full_sets(docs, wanted, wanted.count(), width), "sets")
     near = stage(links(compared.join(sets, "key"), share), "links")
     found = components(near).withColumnRenamed("node", "key")
-    more = links(cut_regions(ordered, found).join(sets, "key"), share)
+    more = links(open_regions(ordered, found).join(sets, "key"), share)
     found = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")).unionByName(more)
                        ).withColumnRenamed("node", "key")
     rows = sketched.drop("signature").join(found, "key", "left").withColumn(

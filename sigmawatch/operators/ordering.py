@@ -144,3 +144,25 @@ def running_max_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col
                               F.max("_bmax").over(earlier).alias("_before"))
     joined = inner.join(carry, _null_safe(inner, carry, keys, "_c_") + [inner["_bk"] == carry["_c_bk"]], "left")
     return joined.select(*df.columns, F.greatest(F.col("_in"), F.col("_before")).alias(out))
+
+
+def running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """Add, under each name in ``sums``, the total of its expression over all rows before a row.
+
+    ``order`` arranges the whole table, not one series, and should tell any two different rows
+    apart. Rows are dealt to range partitions and written once with the number of their range;
+    a row's total is that of the ranges before its own, from a table of one row a range, and a
+    window's within it. However the values are spread, a task holds one range at a time.
+    """
+    from sigmawatch.sources.sinks import stage
+
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    placed = stage(ranged.withColumns({f"_v_{name}": value for name, value in sums.items()}), "ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(*[F.sum(f"_v_{name}").alias(name) for name in sums]).select(
+        F.col("_range").alias("_o_range"),
+        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_o_{name}") for name in sums])
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = placed.withColumns({f"_i_{name}": F.coalesce(F.sum(f"_v_{name}").over(before), F.lit(0)) for name in sums})
+    joined = inner.join(F.broadcast(offsets), F.col("_range") == F.col("_o_range"))
+    return joined.select(*df.columns, *[(F.col(f"_i_{name}") + F.col(f"_o_{name}")).alias(name) for name in sums])

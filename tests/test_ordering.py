@@ -5,7 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sigmawatch.operators.ordering import look_back, number_rows, previous_in_series, running_max_in_series
+from sigmawatch.operators.ordering import (look_back, number_rows, previous_in_series, running_max_in_series,
+                                           running_sums)
 
 
 def rows(n=400, seed=7):
@@ -74,3 +75,17 @@ def test_running_max_matches_frame(spark):
     w = Window.partitionBy("k").orderBy("t", "uri").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("uri", F.max("m").over(w).alias("rmax"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_running_sums(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice("abc") if i % 9 else None, i, rng.randrange(50)) for i in range(500)]
+    df = spark.createDataFrame(rows, "s string, i long, v long").repartition(7)
+    order = [F.col("s").asc_nulls_last(), F.col("i").desc()]
+    got = running_sums(df, order, {"before": F.col("v"), "place": F.lit(1)}).collect()
+    total, want = 0, {}
+    for place, (s, i, v) in enumerate(sorted(rows, key=lambda r: (r[0] is None, r[0] or "", -r[1]))):
+        want[i] = (total, place)
+        total += v
+    assert {r.i: (r.before, r.place) for r in got} == want
+    assert running_sums(df.limit(0), order, {"before": F.col("v")}).count() == 0

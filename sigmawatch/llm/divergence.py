@@ -89,31 +89,19 @@ def share(count: str, total: str, n_terms: str) -> Column:
                   f"DIV CAST({total} + 2 * {n_terms} AS DECIMAL(20, 0))")
 
 
-def shares(counts: np.ndarray, total: int, n_terms: int) -> np.ndarray:
-    """As ``share`` for an array: a long division, three digits at a time, so that nothing overflows."""
-    whole, rest, size = np.zeros(len(counts), np.int64), counts.astype(np.int64) + 2, total + 2 * n_terms
-    whole, rest = rest // size, rest % size
-    for _ in range(3):
-        digits, rest = np.divmod(rest * 1000, size)
-        whole = whole * 1000 + digits
-    return whole + 1
-
-
 def price(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def merge(one: tuple, other: tuple, n_terms: int) -> tuple[int, int]:
+def merge(one: tuple, other: tuple) -> tuple[int, int]:
     """The price of all terms that either list holds, and how many those are.
 
-    A list is (term ids, counts, total of its group); ids ascend and occur once.
+    A list is (term ids, the terms' shares, the share of a term that its source never uses); ids
+    ascend and occur once.
     """
     if len(one[0]) > len(other[0]):
         one, other = other, one
-    (ids, counts, total), (far_ids, far_counts, far_total) = one, other
-    near, far = shares(counts, total, n_terms), shares(far_counts, far_total, n_terms)
-    none = np.zeros(1, np.int64)
-    no_near, no_far = shares(none, total, n_terms), shares(none, far_total, n_terms)
+    (ids, near, no_near), (far_ids, far, no_far) = one, other
     place = np.searchsorted(far_ids, ids)
     both = np.zeros(len(ids), bool)
     inside = place < len(far_ids)
@@ -126,17 +114,14 @@ def merge(one: tuple, other: tuple, n_terms: int) -> tuple[int, int]:
 
 def merge_pair(left: pa.Table, right: pa.Table) -> pa.Table:
     """One block of the term lists of two sources; a source without terms there has no row."""
-    row = (left if left.num_rows else right).slice(0, 1).to_pylist()[0]
-    n_terms, none = row["n_terms"], np.zeros(0, np.int64)
+    row = (left if left.num_rows else right).select([*PAIR, "unused", "other_unused"]).slice(0, 1).to_pylist()[0]
 
-    def terms(side: pa.Table, total: str) -> tuple:
-        if not side.num_rows:
-            return none, none, row[total]
-        return (side["ids"].chunk(0).flatten().to_numpy(), side["counts"].chunk(0).flatten().to_numpy(), row[total])
+    def terms(side: pa.Table, unused: str) -> tuple:
+        lists = [side[c].combine_chunks().flatten().to_numpy() for c in ("ids", "shares")]
+        return (*lists, row[unused])
 
-    value, met = merge(terms(left, "total"), terms(right, "other_total"), n_terms)
-    return pa.table({"lang": [row["lang"]], "source": [row["source"]], "other": [row["other"]],
-                     "value": pa.array([value], pa.int64()), "met": pa.array([met], pa.int64())})
+    value, met = merge(terms(left, "unused"), terms(right, "other_unused"))
+    return pa.table({**{c: [row[c]] for c in PAIR}, "value": pa.array([value], pa.int64()), "met": pa.array([met], pa.int64())})
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10, *, lang: str = "lang",
@@ -166,33 +151,36 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10,
     groups = stage(counted.where("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left")
                    .join(languages, "lang", "left").na.fill(0), "term-groups")
 
-    p, q = share("n", "total", "n_terms"), share("lang_n", "lang_total", "n_terms")
-    priced = used.join(groups, ["lang", "source"]).select("lang", "source", "term", p.alias("p"), q.alias("q")).where("p > q")
+    priced = used.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", "id", share("n", "total", "n_terms").alias("p"),
+        share("lang_n", "lang_total", "n_terms").alias("q"))
     best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    terms = priced.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
+    terms = priced.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                           F.expr("(p - q) * (p - q) DIV (p + q)").alias("value"))
     terms = terms.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_terms)
 
-    blocks = used.groupBy("lang", "source", F.expr(f"id DIV {TERMS_PER_BLOCK}").alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("id", "n"))).alias("list")).select(
-        "lang", "source", "block", F.col("list.id").alias("ids"), F.col("list.n").alias("counts"))
+    blocks = priced.groupBy("lang", "source", F.expr(f"id DIV {TERMS_PER_BLOCK}").alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("id", "p"))).alias("list")).select(
+        "lang", "source", "block", F.col("list.id").alias("ids"), F.col("list.p").alias("shares"))
     blocks = stage(blocks, "term-lists")
-    others = groups.select("lang", F.col("source").alias("other"), F.col("total").alias("other_total"))
-    pairs = stage(groups.join(others, "lang").where(F.col("source") < F.col("other")), "source-pairs")
+    # A language without kept terms has nothing to share.
+    unused = groups.withColumn("unused", F.when(F.col("n_terms") > 0, share("0", "total", "n_terms")))
+    others = unused.select("lang", F.col("source").alias("other"), F.col("unused").alias("other_unused"))
+    pairs = unused.select("lang", "source", "n_terms", "unused").join(others, "lang").where(F.col("source") < F.col("other"))
+    pairs = stage(pairs, "source-pairs")
 
     def lists_of(side: str) -> GroupedData:
         listed = pairs.join(blocks.withColumnRenamed("source", side), ["lang", side])
-        named = [F.col(c).alias(c) for c in (*PAIR, "block", "total", "other_total", "n_terms", "ids", "counts")]
+        named = [F.col(c).alias(c) for c in (*PAIR, "block", "unused", "other_unused", "ids", "shares")]
         return listed.select(*named).groupBy(*PAIR, "block")
 
-    merged = lists_of("source").cogroup(lists_of("other")).applyInArrow(merge_pair, "lang string, source string, other string, value long, met long")
+    merged = lists_of("source").cogroup(lists_of("other")).applyInArrow(
+        merge_pair, "lang string, source string, other string, value long, met long")
     merged = merged.groupBy(*PAIR).agg(F.sum("value").alias("value"), F.sum("met").alias("met"))
     # Terms that neither source uses all have the same price.
-    missing = F.when(F.col("n_terms") > 0, F.struct(share("0", "total", "n_terms").alias("p"),
-                                                    share("0", "other_total", "n_terms").alias("q")))
-    apart = pairs.join(merged, PAIR, "left").na.fill(0, ["value", "met"]).withColumn("none", missing)
-    apart = apart.withColumn("value", F.col("value") + F.coalesce(F.expr(
-        "(n_terms - met) * ((none.p - none.q) * (none.p - none.q) DIV (none.p + none.q))"), F.lit(0)))
+    neither = F.expr("(n_terms - met) * ((unused - other_unused) * (unused - other_unused) DIV (unused + other_unused))")
+    apart = pairs.join(merged, PAIR, "left").na.fill(0, ["value", "met"]).withColumn(
+        "value", F.col("value") + F.coalesce(neither, F.lit(0)))
     both = apart.select("lang", F.explode(F.array(F.struct("source", F.col("other").alias("item")),
                                                   F.struct(F.col("other").alias("source"), F.col("source").alias("item"))
                                                   )).alias("way"), "value")

@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -68,15 +67,16 @@ def test_without_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_shares_of_huge_counts():
-    counts, total, terms = [0, 1, 10**15, 3 * 10**15 - 7], 5 * 10**15, 10**6
-    want = [1 + 10**9 * (c + 2) // (total + 2 * terms) for c in counts]
-    assert divergence.shares(np.array(counts), total, terms).tolist() == want
+def test_shares_of_huge_counts(spark):
+    total, terms = 5 * 10**17, 10**9
+    counts = spark.createDataFrame([(c, total, terms) for c in (0, 1, 10**15, 3 * 10**17 - 7)], "c long, t long, v long")
+    got = counts.select("c", divergence.share("c", "t", "v").alias("p")).collect()
+    assert all(r.p == 1 + 10**9 * (r.c + 2) // (total + 2 * terms) for r in got)
 
 
 def test_counts_handed_on_early_add_up(rows, monkeypatch):
     texts, langs, sources = zip(*rows)
-    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts), "lang": pa.array(langs), "source": pa.array(sources)})
+    batch = pa.RecordBatch.from_pydict({"text": pa.array([t or "" for t in texts]), "lang": pa.array(langs), "source": pa.array(sources)})
 
     def total():
         found = defaultdict(lambda: [0, 0])

@@ -1,80 +1,58 @@
 """Position of each row within its series, in time order, without one task per series.
 
 A window partitioned by series alone sends a whole series to one task; one hot route can hold a
-large share of all rows. Here a series is split into time buckets whose width is chosen per
-series (from its count and time span) so that a bucket holds a bounded number of rows: rows are
-numbered inside each (series, bucket) by a window, and each bucket's offset is the number of
-rows of the series in the buckets before it, from a small per-bucket count table. The numbering equals
-``row_number() over (partition by series order by time, tie)``.
-
-The previous row comes from a window inside each bucket plus the previous bucket's last row, and
-fixed-length look-backs from windows over blocks of positions with a halo of the previous
-block's last rows, so every task holds a bounded slice of a series.
+large share of all rows. Here the rows of all series are dealt to range partitions in the order of
+series and time, so that every range holds about as many rows as the others however hot a series
+is. A window works inside each range; what a series brings along from earlier ranges comes from a
+table with at most one row for each border between two ranges, since a border cuts one series.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_SECONDS = 86_400.0
-ROWS_PER_BUCKET = 1_000_000
+from sigmawatch.sources.sinks import stage
+
 
+def in_ranges(df: DataFrame, keys: list[str], order: list[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` with ``_range``, the number of its range partition in the order of series and ``order``.
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> list[Column]:
-    return [left[c].eqNullSafe(right[prefix + c]) for c in cols]
+    Written once, so that the ranges stay as they are for everything that reads them. ``order``
+    should tell any two rows of a series apart: equal rows share a range. Without ``ranges``,
+    Spark's number of shuffle partitions holds.
+    """
+    by = [*map(F.col, keys), *order]
+    dealt = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    return stage(dealt.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
-def time_buckets(df: DataFrame, keys: list[str], seconds: Column, *, bucket_seconds: float | None = None,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bk``, a time bucket that grows with time, sized so no (series, bucket) is huge.
+def bring_along(placed: DataFrame, keys: list[str], aggregate: Callable, value: Column, out: str) -> DataFrame:
+    """Add ``out``: ``aggregate`` (a sum or maximum) of ``value`` over the series' rows in earlier ranges.
 
-    With ``bucket_seconds`` the width is fixed. Otherwise each series gets its own width from a
-    small per-series table (count and time span): a series of n rows over span s seconds uses
-    width s * rows_per_bucket / n, so a bucket holds about ``rows_per_bucket`` rows however hot
-    the series is, and a small series is one bucket.
+    NULL where the series begins in the row's own range.
     """
-    d = df.withColumn("_t", seconds)
-    if bucket_seconds is not None:
-        return d.withColumn("_bk", F.floor(F.col("_t") / F.lit(bucket_seconds)).cast("long")).drop("_t")
-    spans = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
-    width = F.greatest((F.col("_t1") - F.col("_t0")) * F.lit(float(rows_per_bucket)) / F.col("_n"), F.lit(1e-6))
-    sp = spans.select(*[F.col(k).alias("_s_" + k) for k in keys], "_t0", width.alias("_w"))
-    j = d.join(sp, _null_safe(d, sp, keys, "_s_"), "inner")
-    return j.withColumn("_bk", F.floor((F.col("_t") - F.col("_t0")) / F.col("_w")).cast("long")).drop(
-        "_t", "_t0", "_w", *["_s_" + k for k in keys])
+    parts = placed.groupBy(*keys, "_range").agg(aggregate(value).alias("_part"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    cut = parts.select(*[F.col(k).alias("_c_" + k) for k in keys], F.col("_range").alias("_c_range"),
+                       aggregate("_part").over(earlier).alias(out), F.count("*").over(earlier).alias("_ranges"))
+    cut = cut.where("_ranges > 0").drop("_ranges")
+    same = [placed[k].eqNullSafe(cut["_c_" + k]) for k in keys] + [placed["_range"] == cut["_c_range"]]
+    return placed.join(F.broadcast(cut), same, "left").drop("_c_range", *["_c_" + k for k in keys])
 
 
 def number_rows(df: DataFrame, keys: list[str], time_col: str, tie_col: str, *, descending: bool = False,
-                bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                time_kind: str = "epoch", out: str = "pos", size_col: str | None = None,
-                staged: bool = True) -> DataFrame:
+                ranges: int | None = None, out: str = "pos") -> DataFrame:
     """Add ``out``: 1-based position of each row in its series ordered by (time, tie).
 
-    ``descending`` numbers newest first. ``time_kind`` is 'epoch' (seconds) or 'timestamp'.
-    Keys may be NULL; NULLs form their own series. Buckets: see ``time_buckets``. ``size_col``
-    adds the series' row count. With ``staged`` the input is written once (``sinks.stage``) and
-    every pass reads that copy.
+    ``descending`` numbers newest first. Keys may be NULL; NULLs form their own series.
     """
-    from sigmawatch.sources.sinks import stage
-
-    src = stage(df, "ordered") if staged else df
-    t = F.col(time_col) if time_kind == "epoch" else F.unix_micros(time_col) / F.lit(1e6)
-    d = time_buckets(src, keys, t, bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
-    if descending:
-        d = d.withColumn("_bk", -F.col("_bk"))
-    counts = d.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumns({"_off": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
-                                  "_size": F.sum("_cnt").over(Window.partitionBy(*keys))}).drop("_cnt")
-    order = [F.col(time_col).desc(), F.col(tie_col).desc()] if descending else [F.col(time_col), F.col(tie_col)]
-    local = d.withColumn("_loc", F.row_number().over(Window.partitionBy(*keys, "_bk").orderBy(*order)))
-    off = offsets.select(*[F.col(c).alias("_o_" + c) for c in keys], F.col("_bk").alias("_o_bk"), "_off", "_size")
-    cond = _null_safe(local, off, keys, "_o_") + [local["_bk"] == off["_o_bk"]]
-    joined = local.join(off, cond, "inner").withColumn(out, (F.col("_off") + F.col("_loc")).cast("long"))
-    if size_col:
-        joined = joined.withColumn(size_col, F.col("_size").cast("long"))
-    return joined.drop("_bk", "_loc", "_off", "_size", "_o_bk", *["_o_" + c for c in keys])
+    order = [F.col(c).desc() if descending else F.col(c) for c in (time_col, tie_col)]
+    placed = bring_along(in_ranges(df, keys, order, ranges), keys, F.sum, F.lit(1), "_before")
+    inner = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    return placed.select(*df.columns, (inner + F.coalesce("_before", F.lit(0))).cast("long").alias(out))
 
 
 def look_back(numbered: DataFrame, keys: list[str], span: int, aggs: dict[str, Column], pos: str = "pos",
@@ -97,53 +75,29 @@ def look_back(numbered: DataFrame, keys: list[str], span: int, aggs: dict[str, C
 
 
 def previous_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: str, carry: list[str],
-                       *, bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                       prefix: str = "prev_", staged: bool = True) -> DataFrame:
+                       *, ranges: int | None = None, prefix: str = "prev_") -> DataFrame:
     """Each row with the values of the row just before it in its series (NULL for the first).
 
-    Inside a (series, time bucket) the previous row comes from a window ``lag``. The first row
-    of a bucket takes the last row of the series' previous non-empty bucket, found from a small
-    table of bucket tails (one row per series and bucket, an aggregate). One shuffle of the rows
-    and no task holds more than one bucket of one series.
+    The first row of a range takes the last row that its series has in the ranges before.
     """
-    from sigmawatch.sources.sinks import stage
-
-    src = stage(df, "ordered") if staged else df
-    d = time_buckets(src, keys, F.col(time_col), bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
     order = [F.col(time_col), F.col(tie_col)]
-    w = Window.partitionBy(*keys, "_bk").orderBy(*order)
-    fields = [time_col, tie_col] + [c for c in carry if c not in (time_col, tie_col)]
-    lagged = d.withColumns({"_in": F.lag(F.struct(*fields)).over(w)})
-    tails = d.groupBy(*keys, "_bk").agg(F.max(F.struct(*fields)).alias("_tail"))
-    prev_tail = Window.partitionBy(*keys).orderBy("_bk")
-    tails = tails.select(*[F.col(c).alias("_t_" + c) for c in keys], F.col("_bk").alias("_t_bk"),
-                         F.lag("_tail").over(prev_tail).alias("_before"))
-    cond = _null_safe(lagged, tails, keys, "_t_") + [lagged["_bk"] == tails["_t_bk"]]
-    joined = lagged.join(tails, cond, "left")
-    prev = F.coalesce(F.col("_in"), F.col("_before"))
-    return joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in carry])
+    row = F.struct(time_col, tie_col, *[c for c in carry if c not in (time_col, tie_col)])
+    placed = bring_along(in_ranges(df, keys, order, ranges), keys, F.max, row, "_last")
+    inner = F.lag(row).over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    found = placed.select(*df.columns, F.coalesce(inner, "_last").alias("_previous"))
+    return found.select(*df.columns, *[F.col(f"_previous.{c}").alias(prefix + c) for c in carry])
 
 
 def running_max_in_series(df: DataFrame, keys: list[str], time_col: str, tie_col: str, value_col: str, out: str,
-                          *, bucket_seconds: float | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                          staged: bool = True) -> DataFrame:
+                          *, ranges: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``value_col`` over the rows up to and including each row of its series.
 
-    A running maximum inside each (series, time bucket) by a window, combined with the largest
-    value of the series' earlier buckets from a small per-bucket table; NULLs are skipped.
+    NULLs are skipped.
     """
-    from sigmawatch.sources.sinks import stage
-
-    src = stage(df, "ordered") if staged else df
-    d = time_buckets(src, keys, F.col(time_col), bucket_seconds=bucket_seconds, rows_per_bucket=rows_per_bucket)
-    upto = Window.partitionBy(*keys, "_bk").orderBy(time_col, tie_col).rowsBetween(Window.unboundedPreceding, 0)
-    inner = d.withColumn("_in", F.max(value_col).over(upto))
-    per_bucket = d.groupBy(*keys, "_bk").agg(F.max(value_col).alias("_bmax"))
-    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*[F.col(k).alias("_c_" + k) for k in keys], F.col("_bk").alias("_c_bk"),
-                              F.max("_bmax").over(earlier).alias("_before"))
-    joined = inner.join(carry, _null_safe(inner, carry, keys, "_c_") + [inner["_bk"] == carry["_c_bk"]], "left")
-    return joined.select(*df.columns, F.greatest(F.col("_in"), F.col("_before")).alias(out))
+    order = [F.col(time_col), F.col(tie_col)]
+    placed = bring_along(in_ranges(df, keys, order, ranges), keys, F.max, F.col(value_col), "_most")
+    upto = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.select(*df.columns, F.greatest(F.max(value_col).over(upto), "_most").alias(out))
 
 
 def running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column]) -> DataFrame:
@@ -154,8 +108,6 @@ def running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column]) ->
     a row's total is that of the ranges before its own, from a table of one row a range, and a
     window's within it. However the values are spread, a task holds one range at a time.
     """
-    from sigmawatch.sources.sinks import stage
-
     ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     placed = stage(ranged.withColumns({f"_v_{name}": value for name, value in sums.items()}), "ranges")
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,12 +1,9 @@
 """Exact order statistics per group without holding a group's values in one buffer.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in its aggregation buffer,
-so one hot group can exhaust a task. Here a group's values are first cut into about ``buckets``
-value ranges using approximate quantiles (a mergeable sketch, combined map-side). Per-bucket
-counts (small) locate the bucket holding each wanted rank, and only that bucket's values are
-ranked. The sketch bounds every bucket to a small share of its group; a bucket swollen by one
-repeated value has that value as its maximum, and a rank that falls on it is answered without
-sorting the copies.
+Spark's exact ``percentile`` keeps every distinct value of a group in its aggregation buffer, so one
+hot group can exhaust a task. Here equal values are counted first and the counts dealt to ranges in
+the order of group and value. The ranges' totals tell in which one a wanted rank lies, and only
+there are counts added up one by one. Groups of every size go the same way.
 """
 
 from __future__ import annotations
@@ -14,60 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigmawatch.operators.ordering import in_ranges
 
-def _eq(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> list[Column]:
+
+def _same(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> list[Column]:
     return [left[k].eqNullSafe(right[prefix + k]) for k in keys]
 
 
 def order_statistics(df: DataFrame, keys: list[str], value: str, wanted: dict[str, Column], *,
-                     buckets: int = 1000, accuracy: int = 100_000, whole_group_limit: int = 50_000) -> DataFrame:
+                     ranges: int | None = None) -> DataFrame:
     """Per group: ``n`` and, for each name in ``wanted``, the value at that 1-based rank.
 
     ``wanted`` maps an output name to a rank expression of the column ``n`` (the group's count of
-    non-NULL values); ranks outside 1..n give NULL. Groups of at most ``whole_group_limit`` values
-    are ranked as one bucket; larger ones are cut by their sketch bounds. The small intermediate
-    tables (group counts with their bounds, and the located target buckets) are materialized, so
-    the plan holds the input only twice.
+    non-NULL values); ranks outside 1..n give NULL.
     """
-    from sigmawatch.sources.sinks import materialize
-
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    probs = [i / buckets for i in range(1, buckets)]
-    sketched = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                       F.percentile_approx("_v", probs, accuracy).alias("_sketch"))
-    no_bounds = F.array().cast("array<double>")
-    stats = materialize(sketched.select(
-        *keys, "n", F.when(F.col("n") > whole_group_limit, F.col("_sketch")).otherwise(no_bounds).alias("_bounds")))
-    names = list(wanted)
-    targets = stats.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_name"), wanted[name].cast("long").alias("_rank")) for name in names
-    ])).alias("_w")).select(*keys, "_w._name", "_w._rank").where(F.col("_rank").between(1, F.col("n")))
-    bd = stats.select(*[F.col(k).alias("_b_" + k) for k in keys], "_bounds")
-    tagged = vals.join(bd, _eq(vals, bd, keys, "_b_"), "inner").select(
-        *keys, "_v", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_bk"))
-    per_bucket = tagged.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_cnt"), F.max("_v").alias("_max"))
-    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    tg = targets.select(*[F.col(k).alias("_r_" + k) for k in keys], "_name", "_rank")
-    hit = materialize(per_bucket.join(
-        tg, _eq(per_bucket, tg, keys, "_r_")
-        + [(F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_start") + F.col("_cnt"))], "inner")
-        .select(*keys, "_bk", "_name", (F.col("_rank") - F.col("_start")).alias("_local"), "_max"))
-    # Inside each target bucket only values below its maximum are ranked; a rank past them is the
-    # maximum itself (possibly a heavily repeated value).
-    hm = hit.select(*[F.col(k).alias("_h_" + k) for k in keys], F.col("_bk").alias("_h_bk"),
-                    F.col("_max").alias("_h_max")).distinct()
-    lower = tagged.join(hm, _eq(tagged, hm, keys, "_h_") + [tagged["_bk"] == hm["_h_bk"]], "inner").where(
-        F.col("_v") < F.col("_h_max")).select(*keys, "_bk", "_v")
-    ordered = lower.withColumn("_pos", F.row_number().over(Window.partitionBy(*keys, "_bk").orderBy("_v")))
-    od = ordered.select(*[F.col(k).alias("_o_" + k) for k in keys], F.col("_bk").alias("_o_bk"), "_pos",
-                        F.col("_v").alias("_o_v"))
-    ans = hit.join(od, _eq(hit, od, keys, "_o_") + [hit["_bk"] == od["_o_bk"], hit["_local"] == od["_pos"]],
-                   "left").select(*keys, "_name", F.coalesce(F.col("_o_v"), F.col("_max")).alias("_value"))
-    per_group = ans.groupBy(*keys).agg(*[F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name)
-                                         for name in names])
-    pg = per_group.select(*[F.col(k).alias("_p_" + k) for k in keys], *names)
-    return stats.join(pg, _eq(stats, pg, keys, "_p_"), "left").select(*keys, "n", *names)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_count"))
+    placed = in_ranges(counts, keys, [F.col("_v")], ranges)
+    parts = placed.groupBy(*keys, "_range").agg(F.sum("_count").alias("_part"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*[F.col(k).alias("_p_" + k) for k in keys], F.col("_range").alias("_p_range"), "_part",
+                         F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_before"), F.sum("_part").over(group).alias("n"))
+    ranks = {name: rank.cast("long") for name, rank in wanted.items()}
+    inside = [(rank > F.col("_before")) & (rank <= F.col("_before") + F.col("_part")) for rank in ranks.values()]
+    # A group's first range is kept too, so that a group without any rank in reach has its row.
+    hit = parts.where(F.greatest(F.col("_before") == 0, *inside))
+    near = placed.join(hit, _same(placed, hit, keys, "_p_") + [placed["_range"] == hit["_p_range"]])
+    upto = F.col("_before") + F.sum("_count").over(Window.partitionBy(*keys, "_range").orderBy("_v"))
+    summed = near.select(*keys, "n", "_v", "_count", upto.alias("_upto"))
+    found = {name: (rank > F.col("_upto") - F.col("_count")) & (rank <= F.col("_upto")) for name, rank in ranks.items()}
+    return summed.groupBy(*keys, "n").agg(*[F.max(F.when(here, F.col("_v"))).alias(name) for name, here in found.items()])
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, **kw) -> DataFrame:

@@ -126,7 +126,7 @@ def rank_samples_by_recency(spark: SparkSession, tables_dir: str, as_of=None, da
     day = run_date(as_of, typed, "date_time", "timestamp")
     rows = network_window(typed, day, days)
     ranked = number_rows(rows, K.NETWORK_RANK_KEYS, "date_time", "sample_uri", descending=True,
-                         time_kind="timestamp", out="row_num")
+                         out="row_num")
     return ranked.select(*RANK_OUTPUT, "row_num")
 
 

@@ -23,9 +23,9 @@ def test_exact_median_and_nearest_rank(spark):
     groups = defaultdict(list)
     for g, v in rows:
         groups[g].append(v)
-    med = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v", buckets=8, accuracy=50, whole_group_limit=20).collect()}
-    q99 = {r.g: r.quantile for r in nearest_rank(df, ["g"], "v", 0.99, buckets=8, accuracy=50, whole_group_limit=20).collect()}
-    q50 = {r.g: r.quantile for r in nearest_rank(df, ["g"], "v", 0.5, buckets=8, accuracy=50, whole_group_limit=20).collect()}
+    med = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v", ranges=9).collect()}
+    q99 = {r.g: r.quantile for r in nearest_rank(df, ["g"], "v", 0.99, ranges=9).collect()}
+    q50 = {r.g: r.quantile for r in nearest_rank(df, ["g"], "v", 0.5, ranges=9).collect()}
     for g, xs in groups.items():
         xs.sort()
         n = len(xs)

@@ -34,9 +34,10 @@ from sigmawatch.sources.sinks import (
     alert_log_records,
     append_narrow_alerts,
     append_wide_alerts,
-    conform,
     materialize,
     replace_partitions,
+    replace_table,
+    stage,
     write_alert_log,
 )
 
@@ -150,15 +151,17 @@ def network_history_job(spark: SparkSession, table: str, wide_alerts_path: str,
     return result
 
 
-def dedupe_alerts_job(spark: SparkSession, alerts_path: str, out_path: str, *, wide: bool = False) -> DataFrame:
-    """Write the alerts table with one row per (sample_uri, test, metric) to ``out_path``.
+def dedupe_alerts_job(spark: SparkSession, alerts_path: str, out_path: str | None = None, *,
+                      wide: bool = False) -> DataFrame:
+    """Rewrite the alerts table with one row per (sample_uri, test, metric); returns the table.
 
-    The input table is left as it is; running the job on its own output changes nothing.
+    With ``out_path`` the input stays as it is and the result becomes the table there. Detectors
+    read the rewritten table and append to it as before; a rerun changes nothing.
     """
     schema = WIDE_ALERTS if wide else NARROW_ALERTS
-    result = materialize(dedupe_alerts(read_table(spark, alerts_path, schema)))
-    conform(result, schema).write.mode("errorifexists").parquet(out_path)
-    return result
+    target = out_path or alerts_path
+    replace_table(dedupe_alerts(read_table(spark, alerts_path, schema)), target)
+    return read_table(spark, target, schema)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -220,29 +223,26 @@ def validate_samples(samples: DataFrame) -> DataFrame:
     return samples.withColumn("reason", reason)
 
 
-def ingest_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (valid, quarantined): one row per sample_uri, each in exactly one side."""
-    one = samples.dropDuplicates(["sample_uri"])
-    checked = validate_samples(one).withColumn("sample_date", utc_date_of_epoch("timestamp"))
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    bad = checked.where(F.col("reason").isNotNull())
-    return valid, bad
-
-
 def ingest_job(spark: SparkSession, source_path: str, samples_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Read raw sample files strictly, drop repeats, quarantine invalid rows, write by UTC date.
+    """Take in raw sample files: usable samples by UTC date, the others with a reason to quarantine.
 
-    Files that do not fit the declared schema fail the job. Both outputs are replaced for exactly
-    the sample dates present in the input, so a corrected sample leaves the quarantine, and a rerun
-    writes the same data.
+    Files that do not fit the declared schema fail the job. Each sample is stored once, however
+    often its files are taken in: the dates that occur in the input are rewritten with what was
+    stored for them and the new rows, which win over stored ones. So late files add to their date, a
+    corrected sample leaves the quarantine, and a rerun, also after a stop, gives the same tables.
+    Returns the usable and the quarantined rows of the input.
     """
     check_schema(spark, source_path, RAW_SAMPLES)
     raw = spark.read.schema(RAW_SAMPLES).parquet(source_path)
-    valid, bad = ingest_samples(raw)
-    valid, bad = materialize(valid), materialize(bad)
-    dates = [tuple(r) for r in valid.select("sample_date").union(bad.select("sample_date")).distinct().collect()]
-    replace_partitions(valid, samples_path, ["sample_date"], dates)
-    replace_partitions(bad, quarantine_path, ["sample_date"], dates)
+    checked = stage(validate_samples(raw.dropDuplicates(["sample_uri"])).withColumn(
+        "sample_date", utc_date_of_epoch("timestamp")), "checked-samples")
+    dates = [r.sample_date for r in checked.select("sample_date").distinct().collect()]
+    valid, bad = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
+    new = checked.select("sample_uri")
+    for rows, path in ((bad, quarantine_path), (valid, samples_path)):
+        stored = read_table(spark, path, rows.schema, missing_ok=True)
+        stored = stored.where(F.col("sample_date").isin(dates)).join(new, "sample_uri", "left_anti")
+        replace_partitions(stored.select(*rows.columns).unionByName(rows), path, ["sample_date"], [(d,) for d in dates])
     return valid, bad
 
 

@@ -47,13 +47,27 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
+def version_folder(path: str, partition: dict, version: int) -> str:
+    """Where a version of a partition lies; a table without partitions has the one partition {}."""
+    names = [f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in partition.items()]
+    return join_path(path, *names, f"{VERSION_COLUMN}={version}")
+
+
 def _current_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders of the partition versions in force, for a table whose partitions are replaced."""
     ledger = spark.read.parquet(join_path(path, LEDGER))
     keys = [c for c in ledger.columns if c not in (VERSION_COLUMN, "filled")]
     newest = ledger.groupBy(*keys).agg(F.max(F.struct(VERSION_COLUMN, "filled")).alias("v")).collect()
-    return [join_path(path, *(f"{k}={'__HIVE_DEFAULT_PARTITION__' if row[k] is None else row[k]}" for k in keys),
-                      f"{VERSION_COLUMN}={row['v'][VERSION_COLUMN]}") for row in newest if row["v"]["filled"]]
+    return [version_folder(path, {k: row[k] for k in keys}, row["v"][VERSION_COLUMN])
+            for row in newest if row["v"]["filled"]]
+
+
+def append_folder(spark: SparkSession, path: str) -> str:
+    """Where new rows of an unpartitioned table go: its version in force if it was ever rewritten."""
+    if not path_exists(spark, join_path(path, LEDGER)):
+        return path
+    (folder,) = _current_folders(spark, path)
+    return folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, *, strict: bool = False,

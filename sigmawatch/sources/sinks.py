@@ -7,12 +7,12 @@ rows are then the same rows even if a task is recomputed after the append.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sigmawatch.session import join_path, work_dir
-from sigmawatch.sources.readers import LEDGER, VERSION_COLUMN
+from sigmawatch.sources.readers import LEDGER, VERSION_COLUMN, append_folder, path_exists, version_folder
 from sigmawatch.sources.schemas import NARROW_ALERTS, WIDE_ALERTS
 
 
@@ -44,7 +44,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def append_rows(df: DataFrame, path: str, schema: StructType) -> None:
     try:
-        conform(df, schema).write.mode("append").parquet(path)
+        conform(df, schema).write.mode("append").parquet(append_folder(df.sparkSession, path))
     except Exception as exc:
         raise AppendFailed(f"append to {path} failed: {exc}") from exc
 
@@ -114,17 +114,38 @@ def read_current(df: DataFrame, partition_cols: list[str]) -> DataFrame:
                    + [df[VERSION_COLUMN] == newest[VERSION_COLUMN]], "left_semi").drop(VERSION_COLUMN)
 
 
+def _set_in_force(spark: SparkSession, path: str, rows: list[tuple], schema: StructType) -> None:
+    schema = schema.add(VERSION_COLUMN, "long").add("filled", "boolean")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(join_path(path, LEDGER))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
                        replaced: list[tuple] | None = None) -> None:
-    """Make ``df`` the content of its partitions of a table, and of those in ``replaced`` (values in
-    order of ``partition_cols``), which are empty afterwards if ``df`` has no rows for them."""
+    """Make ``df`` the content of its partitions of a table.
+
+    ``replaced`` (values in order of ``partition_cols``) lists all partitions that ``df`` may hold;
+    those without rows are empty afterwards. Without it, the partitions found in ``df`` are replaced.
+    """
     version = write_version(df, path, partition_cols)
-    filled = {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
-    schema = df.select(*partition_cols).schema.add(VERSION_COLUMN, "long").add("filled", "boolean")
-    rows = [(*p, version, p in filled) for p in filled | set(replaced or ())]
+    keys = df.select(*partition_cols)
+    if replaced is None:
+        rows = [(*r, version, True) for r in keys.distinct().collect()]
+    else:
+        rows = [(*p, version, path_exists(df.sparkSession, version_folder(path, dict(zip(partition_cols, p)), version)))
+                for p in set(replaced)]
     if rows:
-        (df.sparkSession.createDataFrame(rows, schema).coalesce(1)
-         .write.mode("append").parquet(join_path(path, LEDGER)))
+        _set_in_force(df.sparkSession, path, rows, keys.schema)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole content of an unpartitioned table; ``df`` may be computed from that table.
+
+    Later appends go to the new version. A reader with fewer columns than ``df`` has goes on
+    working, and rows that a writer appends without the others hold NULL there.
+    """
+    version = new_version()
+    df.write.parquet(version_folder(path, {}, version))
+    _set_in_force(df.sparkSession, path, [(version, True)], StructType())
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -50,8 +50,8 @@ def test_no_cartesian_product_or_python(spark, sf001, fn, kw):
         assert bad not in text, f"{fn.__name__}: {bad}"
 
 
-def test_series_windows_are_split_by_bucket(spark, sf001):
+def test_series_windows_are_split_by_range(spark, sf001):
     text = plan(I.rank_samples_by_recency(spark, sf001))
-    # The per-row window is partitioned by the series and its time bucket, never the series alone.
+    # The per-row window is partitioned by the series and its range, never the series alone.
     window_lines = [line for line in text.splitlines() if "Window [row_number()" in line]
-    assert window_lines and all("_bk" in line for line in window_lines)
+    assert window_lines and all("_range" in line for line in window_lines)

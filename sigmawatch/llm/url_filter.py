@@ -1,17 +1,20 @@
 """URL verdicts from host and path rules and from pattern rules that few URLs have to try.
 
-A pattern rule can only match a URL that holds all of its literal tokens, so it is filed under the
-token that fewest URLs hold. A URL looks up its own tokens, and only the rules filed there run their
-regular expressions. All work is done by built-in functions.
+A pattern can only match a URL that holds all of its whole tokens, so it is filed under the token
+that fewest URLs hold. URLs look up their own tokens, and only the patterns filed there run as
+regular expressions, however many there are. All work is done by built-in functions.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigmawatch.llm.frames import small_side
 from sigmawatch.session import join_path
 
 
@@ -22,13 +25,6 @@ class PlaceRule(NamedTuple):
     place: str
 
 
-class PatternRule(NamedTuple):
-    """Blocks URLs that match; ``tokens`` are lower-case tokens that every match contains whole."""
-
-    pattern: str
-    tokens: tuple[str, ...]
-
-
 PLACE_RULES = (
     PlaceRule("allow", "org/"),
     PlaceRule("block", "example.org/es/"),
@@ -37,23 +33,28 @@ PLACE_RULES = (
     PlaceRule("block", "com/de/"),
 )
 
-#: Hosts and paths that sell, gamble or farm links rather than publish text.
-PATTERN_RULES = (
-    PatternRule(r"^[a-z]+://([^/]*\.)?cheap-(pills|meds|watches)\.", ("cheap",)),
-    PatternRule(r"^[a-z]+://([^/]*\.)?spam-farm\.", ("spam", "farm")),
-    PatternRule(r"^[a-z]+://[^/?#]*\b(online-)?casino\b", ("casino",)),
-    PatternRule(r"^[a-z]+://[^/?#]*\bpoker\b", ("poker",)),
-    PatternRule(r"^[a-z]+://[^/?#]*\bviagra\b", ("viagra",)),
-    PatternRule(r"^[a-z]+://([^/]*\.)?free-(bets?|downloads?|money|prizes?)\b", ("free",)),
-    PatternRule(r"^[a-z]+://([^/]*\.)?ads?-(track(er|ing)?|server?)\b", ("ads",)),
-    PatternRule(r"^[a-z]+://([^/]*\.)?adult-", ("adult",)),
-    PatternRule(r"^[a-z]+://[^/?#]*\bclick-?bait\b", ("clickbait",)),
-    PatternRule(r"^[a-z]+://[^/?#]*\blink-farm\b", ("link", "farm")),
-    PatternRule(r"^[a-z]+://([^/]*\.)?porn\b", ("porn",)),
-    PatternRule(r"^[a-z]+://[^/?#]*\bxxx\b", ("xxx",)),
+#: Hosts that sell, gamble or farm links rather than publish text. ``^`` stands for the border of a
+#: token, ``*`` for anything within one part of the URL; all else is meant as it is, in either case.
+PATTERNS = (
+    "//*^cheap-pills^", "//*^cheap-meds^", "//*^cheap-watches^", "//*^viagra^", "//*^spam-farm^", "//*^link-farm^",
+    "//*^casino^", "//*^poker^", "//*^free-bets^", "//*^free-downloads^", "//*^free-money^", "//*^free-prizes^",
+    "//*^ad-server^", "//*^ads-server^", "//*^ad-tracker^", "//*^ad-tracking^", "//*^clickbait^", "//*^click-bait^",
+    "//*^adult-", "//*^porn^", "//*^xxx^",
 )
 
 TOKEN = r"[a-z0-9]+"
+BORDER = "(?:(?<![a-z0-9])|(?![a-z0-9]))"
+
+
+def pattern_regex(pattern: str) -> str:
+    """The regular expression that a pattern means, for lower-case URLs."""
+    parts = re.split(r"([*^])", pattern.lower())
+    return "".join({"*": "[^/?#]*", "^": BORDER}.get(part, re.escape(part)) for part in parts)
+
+
+def pattern_tokens(pattern: str) -> list[str]:
+    """Tokens that every match of the pattern holds whole: those with a border on either side."""
+    return re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", pattern.lower())
 
 
 def url_host(url: Column) -> Column:
@@ -80,51 +81,47 @@ def place_rule(rules: tuple[PlaceRule, ...], host: Column, path: Column) -> Colu
     return out
 
 
-def _tokens(url: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(url), F.lit(TOKEN), F.lit(0)))
-
-
-def token_counts(pages: DataFrame, rules: tuple[PatternRule, ...]) -> dict[str, int]:
-    """How many URLs hold each token of the rules; there are as many counts as such tokens."""
-    asked = sorted({t for r in rules for t in r.tokens})
-    held = F.array_intersect(_tokens(F.col("url")), F.array(*map(F.lit, asked)))
-    counts = pages.select(F.explode(held).alias("token")).groupBy("token").count().collect()
-    return dict.fromkeys(asked, 0) | {row["token"]: row["count"] for row in counts}
+def matched_urls(urls: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Those of the distinct ``url`` that match a pattern.
 
-
-def blocked_by_pattern(url: Column, rules: tuple[PatternRule, ...], counts: dict[str, int],
-                       tokens: str = "_tokens") -> Column:
-    """Whether a pattern rule matches the lower-case URL; only rules filed under one of its tokens run."""
-    index: dict[str, list[str]] = {}
-    for rule in rules:
-        index.setdefault(min(rule.tokens, key=lambda t: (counts[t], t)), []).append(rule.pattern)
-    lowered = F.lower(url)
-    out = F.lit(False)
-    for token, patterns in sorted(index.items()):
-        matches = F.lit(False)
-        for pattern in patterns:
-            matches = matches | lowered.rlike(pattern)
-        out = out | F.when(F.array_contains(F.col(tokens), token), matches).otherwise(False)
-    return out
+    A pattern is filed under that of its tokens which fewest URLs hold. URLs are joined with the file
+    on their tokens, and only the patterns met there are tried.
+    """
+    for pattern in patterns:
+        if not pattern_tokens(pattern):
+            raise ValueError(f"pattern {pattern!r} holds no whole token to file it under")
+    spark = urls.sparkSession
+    rules = spark.createDataFrame([(pattern_regex(p), pattern_tokens(p)) for p in patterns], "regex string, tokens array<string>")
+    filed = rules.select("regex", F.explode("tokens").alias("token")).distinct()
+    held = urls.select("url", F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("url"), F.lit(TOKEN), F.lit(0)))).alias("token"))
+    asked = small_side(filed.select("token").distinct(), len(patterns))
+    counts = held.join(asked, "token").groupBy("token").agg(F.count("*").alias("n"))
+    index = filed.join(counts, "token").groupBy("regex").agg(F.min(F.struct("n", "token")).alias("rarest"))
+    index = index.select("regex", F.col("rarest.token").alias("token"))
+    met = held.join(small_side(index, len(patterns)), "token")
+    return met.where(F.rlike(F.lower("url"), F.col("regex"))).select("url").distinct()
 
 
 def judge_urls(pages: DataFrame, places: tuple[PlaceRule, ...] = PLACE_RULES,
-               patterns: tuple[PatternRule, ...] = PATTERN_RULES) -> DataFrame:
+               patterns: Sequence[str] = PATTERNS) -> DataFrame:
     """``pages`` with host, path, rule, verdict (allow or block) and by_pattern.
 
-    The longest fitting place rule decides; where none fits, a URL that matches a pattern rule is
-    blocked and any other allowed. A null URL, or one without ``://``, has an empty host and path
-    and is allowed. Existing columns with these names are replaced.
+    The longest fitting place rule decides; where none fits, a URL that matches a pattern is blocked
+    and any other allowed. A null URL, or one without ``://``, has an empty host and path and is
+    allowed. Existing columns with these names are replaced, and every row keeps its others.
     """
     made = ("host", "path", "rule", "verdict", "by_pattern")
     url = F.coalesce(F.col("url"), F.lit(""))
-    out = pages.drop(*made).withColumns({"host": url_host(url), "path": url_path(url), "_tokens": _tokens(url)})
-    out = out.withColumn("by_pattern", blocked_by_pattern(url, patterns, token_counts(pages, patterns)))
+    matched = matched_urls(pages.where("url LIKE '%://%'").select("url").distinct(), patterns)
+    matched = matched.select(F.col("url").alias("_matched"))
+    out = pages.drop(*made).join(matched, F.col("url") == F.col("_matched"), "left")
+    out = out.withColumns({"host": url_host(url), "path": url_path(url), "by_pattern": F.col("_matched").isNotNull()})
     out = out.withColumn("_rule", place_rule(places, F.col("host"), F.col("path")))
     return out.withColumns({
         "rule": F.col("_rule.place"),
         "verdict": F.coalesce("_rule.verdict", F.when(F.col("by_pattern"), "block").otherwise("allow")),
-    }).drop("_rule", "_tokens")
+    }).drop("_rule", "_matched")
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

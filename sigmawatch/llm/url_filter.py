@@ -7,6 +7,7 @@ regular expressions, however many there are. All work is done by built-in functi
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -90,8 +91,10 @@ def matched_urls(urls: DataFrame, patterns: Sequence[str]) -> DataFrame:
     for pattern in patterns:
         if not pattern_tokens(pattern):
             raise ValueError(f"pattern {pattern!r} holds no whole token to file it under")
-    spark = urls.sparkSession
-    rules = spark.createDataFrame([(pattern_regex(p), pattern_tokens(p)) for p in patterns], "regex string, tokens array<string>")
+    # As one literal, the patterns become rows without a Python process.
+    listed = json.dumps([{"regex": pattern_regex(p), "tokens": pattern_tokens(p)} for p in patterns])
+    rules = urls.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(listed), "array<struct<regex: string, tokens: array<string>>>")))
     filed = rules.select("regex", F.explode("tokens").alias("token")).distinct()
     held = urls.select("url", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("url"), F.lit(TOKEN), F.lit(0)))).alias("token"))

@@ -87,13 +87,18 @@ def _chances(pairs: list[int]) -> list[float]:
 
 def samples_from(docs: DataFrame, limit: int = SAMPLE_DOCS) -> DataFrame:
     """Labelled samples: values of the known forms that mix letters and digits are random, words of
-    letters, also joined by _ or -, are ordinary."""
+    letters are ordinary, by themselves and put together with others and numbers as in names of
+    files and functions, and so are characters in a row as in rulers."""
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.join(F.broadcast(ids), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"))
     random = texts.select(F.explode(F.transform(known("text"), lambda s: s["value"])).alias("text")).where(
         "text RLIKE '[0-9]' AND text RLIKE '[A-Za-z]'")
-    plain = texts.select(F.explode(F.regexp_extract_all(
-        "text", F.lit(r"\b([A-Za-z]+(?:[_-][A-Za-z]+)*)\b"), F.lit(1))).alias("text"))
+    words = texts.select(F.explode(F.regexp_extract_all(
+        "text", F.lit(r"\b([A-Za-z]+(?:[_-][A-Za-z]+)*)\b"), F.lit(1))).alias("word"))
+    number = F.expr("pmod(xxhash64(word), CASE WHEN length(word) % 2 = 0 THEN 10 ELSE 10000000000 END)")
+    named = F.concat("word", F.initcap("word"), F.lit("_"), number, F.lit("_"), "word", F.lit("_v"), number % 10)
+    ruler = F.concat(F.repeat(F.substring("word", 1, 1), F.lit(3)), F.lit("---"))
+    plain = words.select(F.explode(F.array("word", named, ruler)).alias("text"))
     return random.withColumn("random", F.lit(True)).unionByName(plain.withColumn("random", F.lit(False)))
 
 
@@ -101,7 +106,7 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` with ``secrets``: start, kind, end and value of every span, by start and kind.
 
     Kind counts the known forms from 0; the next number stands for random-looking strings, which
-    don't overlap a known form. Null and empty texts have none. A column of that name is replaced.
+    don't overlap a known form; rulers and numbers, without a letter, are none. Null and empty texts have none. A column of that name is replaced.
     """
     table = "array(" + ",".join(f"{r:.4f}D" for r in ratios) + ")"
     out = docs.drop("secrets").withColumn("_text", F.coalesce("text", F.lit("")))
@@ -109,7 +114,7 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     place = f"locate(substr(m.value, i + %d, 1), '{ALPHABET}')"
     return out.withColumn("secrets", F.expr(f"""
         array_sort(concat(_known, filter(_maybe, m ->
-            m.value RLIKE '[0-9]' AND NOT exists(_known, k -> k.start < m.end AND m.start < k.end)
+            m.value RLIKE '[A-Za-z]' AND NOT exists(_known, k -> k.start < m.end AND m.start < k.end)
             AND aggregate(sequence(1, length(m.value) - 1), 0D,
                           (s, i) -> s + {table}[{place % 0} * {SIZE} + {place % 1}])
                 >= {LEAST_RATIO} * (length(m.value) - 1))))""")).drop("_text", "_known", "_maybe")

@@ -15,11 +15,12 @@ from sigmawatch.session import build_session
 
 
 def _catalogue():
-    from sigmawatch.plans import alert_reports, alerting, analytics, baselining, inspection
+    from sigmawatch.plans import (alert_reports, alerting, analytics, baselining, inspection, latency_events, monitoring,
+                                  runs)
     from sigmawatch.streaming import replay
 
     found = {}
-    for module in (alerting, baselining, inspection, alert_reports, analytics, replay):
+    for module in (alerting, baselining, inspection, alert_reports, analytics, latency_events, monitoring, runs, replay):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

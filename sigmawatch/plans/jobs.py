@@ -258,7 +258,7 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 
 def write_typed_view(typed: DataFrame, path: str) -> None:
     """Store typed samples partitioned by sample_date, replacing the dates present."""
-    replace_partitions(typed, path, ["sample_date"])
+    replace_partitions(stage(typed, "typed"), path, ["sample_date"])
 
 
 def ingest_raw_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Removal of passages that occurred before, found in suffix arrays.
 
 Every window of WINDOW bytes has an anchor, the short string in it with the least hash; equal windows
-have equal anchors. Anchors that occur once are dropped by a count. The surroundings of the
-others are brought together by anchor, and each task sorts the suffixes of what it gets: first only
-those smaller than their successors, from which a scan of the buckets induces the order of the
-rest. Neighbours whose common prefix is a whole window are equal windows, of which the first stays.
+have equal anchors. A passage is a run of windows with one anchor. Hashes of anchors and passages
+are put in order, so that equal passages become neighbours: all but the earliest go without a
+look at their text, and anchors with one passage are done. The different passages of the other
+anchors are brought together, and each task sorts the suffixes of what it gets: first only those
+smaller than their successors, from which a scan of the buckets induces the order of the rest.
+Neighbours whose common prefix is a whole window are equal windows, of which the first stays.
 """
 
 from __future__ import annotations
@@ -24,57 +26,114 @@ from sigmawatch.session import join_path
 
 WINDOW = 100
 ANCHOR = 24
-#: Surroundings of one anchor that a task compares at once; more are split and settled afterwards.
+#: Different passages of one anchor that a task compares at once; more are split and settled afterwards.
 GROUP = 2000
 #: Bytes whose suffixes are sorted together, unless one anchor has more.
 SORTED_BYTES = 1 << 20
 LAST = (1 << 63) - 1
+#: Low bits of a packed anchor that hold its place; no text has more bytes.
+PLACE_BITS = np.uint64(31)
+#: A longer text is searched in pieces, and found passages are passed on so many at a time.
+PIECE_BYTES, PIECE_ROWS = 2 * bytetext.BLOCK_BYTES, 1 << 16
 #: Symbols (a byte + 1, or 0 between passages) in one sort key of 9 bits each.
 PACKED = 7
 
 
-def anchors(block: bytetext.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hashes with the first and last window that they stand for, as places in the block, and
-    the owning rows."""
+def anchors(block: bytetext.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each passage's anchor and of the passage, its first and last window as places in the
+    block, and the owning row."""
     n = len(block.data)
     if n < WINDOW:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     places = np.arange(n - ANCHOR + 1)
-    hashes = bytetext.span_hashes(bytetext.prefix_hashes(block.data), places, places + ANCHOR)
-    bits = np.uint64(n.bit_length())
-    least = (hashes >> bits << bits) | places.astype(np.uint64)
+    sums = bytetext.prefix_hashes(block.data)
+    hashes = bytetext.span_hashes(sums, places, places + ANCHOR)
+    least = (hashes >> PLACE_BITS << PLACE_BITS) | places.astype(np.uint64)
     size, want = 1, WINDOW - ANCHOR + 1
     while size < want:
         step = min(size, want - size)
         least = np.minimum(least[:-step], least[step:])
         size += step
-    place = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    place = (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
     row = np.repeat(np.arange(block.rows), np.diff(block.bounds))[: len(place)]
     whole = np.flatnonzero(np.arange(len(place)) + WINDOW <= block.bounds[row + 1])
     place, row = place[whole], row[whole]
     new = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(row, prepend=-1) | (np.diff(whole, prepend=-2) != 1))
-    ends = np.append(new[1:], len(whole)) - 1
-    return hashes[place[new]], whole[new], whole[ends[: len(new)]], row[new]
+    first, last = whole[new], whole[np.append(new[1:], len(whole))[: len(new)] - 1]
+    return hashes[place[new]], bytetext.span_hashes(sums, first, last + WINDOW), first, last, row[new]
+
+
+def _pieces(block: bytetext.Block) -> Iterator[tuple[int, bytetext.Block]]:
+    """The block; or, of a very long text, pieces that share no window, and where they begin."""
+    if block.rows > 1 or len(block.data) <= PIECE_BYTES:
+        yield 0, block
+        return
+    for start in range(0, len(block.data), PIECE_BYTES):
+        data = block.data[start : start + PIECE_BYTES + WINDOW - 1]
+        yield start, bytetext.Block(block.first, np.array([0, len(data)]), data)
 
 
 def _by_doc(docs: DataFrame) -> DataFrame:
     """doc_id (null: the largest), a hash that tells rows with equal ids apart, and the text."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"),
-                       F.xxhash64("text").alias("row"), "text")
+                       F.hash("text").alias("row"), "text")
 
 
-def _anchored(docs: DataFrame) -> DataFrame:
+def _passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in bytetext.blocks(batch.column(2)):
-                hashes, first, last, row = anchors(block)
-                at = pa.array(row + block.first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(hashes.view(np.int64)),
-                     pa.array((first - block.bounds[row])), pa.array(last - block.bounds[row])],
-                    names=["doc_id", "row", "anchor", "first", "last"])
+            for start, block in (p for b in bytetext.blocks(batch.column(2)) for p in _pieces(b)):
+                anchor, passage, first, last, row = anchors(block)
+                for i in range(0, len(row), PIECE_ROWS):
+                    part = slice(i, i + PIECE_ROWS)
+                    at, shift = pa.array(row[part] + block.first), start - block.bounds[row[part]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchor[part].view(np.int64)), pa.array(passage[part].view(np.int64)),
+                         batch.column(0).take(at), batch.column(1).take(at),
+                         pa.array((first[part] + shift).astype(np.int32)), pa.array((last[part] + shift).astype(np.int32))],
+                        names=["anchor", "passage", "doc_id", "row", "first", "last"])
+
+    return docs.mapInArrow(run, "anchor long, passage long, doc_id long, row int, first int, last int")
+
+
+def _sifted(passages: DataFrame) -> DataFrame:
+    """Runs of windows of passages that occurred before, with a null anchor; and with its anchor each
+    passage that may share some windows with another one.
+
+    Ranges of the order split a frequent passage. Where a batch begins or ends, a passage may have
+    neighbours that its task does not see; it counts as one that has to be compared.
+    """
+    order = ["anchor", "passage", "doc_id", "row", "first"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            anchor, passage, doc, row, first, last = (c.to_numpy() for c in batch.columns)
+            turn = np.append(True, anchor[1:] != anchor[:-1])
+            new = turn | np.append(True, passage[1:] != passage[:-1])
+            text = new | np.append(True, (doc[1:] != doc[:-1]) | (row[1:] != row[:-1]))
+            again = ~text & np.append(False, first[1:] == first[:-1])  # the same row twice
+            earliest, begun = (np.flatnonzero(starts)[np.cumsum(starts) - 1] for starts in (new, text))
+            later = ~again & ((doc != doc[earliest]) | (first != first[begun]))
+            group = np.cumsum(turn) - 1
+            alone = np.bincount(group, ~later & ~again) == 1
+            alone[[0, -1]] = False
+            open_ = np.flatnonzero(~later & ~again & ~alone[group])
+
+            gone = np.flatnonzero(later)
+            apart = np.ones(len(gone), bool)
+            a, b = gone[:-1], gone[1:]
+            apart[1:] = (doc[a] != doc[b]) | (row[a] != row[b]) | (first[b] < first[a]) | (first[b] > last[a] + WINDOW)
+            begin, end = gone[apart], gone[np.append(apart[1:], True)[: len(gone)]]
+            at = np.concatenate((begin, open_))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[at], mask=np.arange(len(at)) < len(begin)), pa.array(doc[at]), pa.array(row[at]),
+                 pa.array(first[at]), pa.array(last[np.concatenate((end, open_))])],
+                names=["anchor", "doc_id", "row", "first", "last"])
 
-    return docs.mapInArrow(run, "doc_id long, row long, anchor long, first long, last long")
+    return passages.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        run, "anchor long, doc_id long, row int, first int, last int")
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
@@ -92,7 +151,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                      pa.array(first), pa.array(passages, pa.binary())],
                     names=["anchor", "parts", "doc_id", "row", "first", "passage"])
 
-    rows = texts.mapInArrow(run, "anchor long, parts long, doc_id long, row long, first long, passage binary")
+    rows = texts.mapInArrow(run, "anchor long, parts long, doc_id long, row int, first int, passage binary")
     return rows.withColumn("part", F.expr("pmod(xxhash64(passage), parts)"))
 
 
@@ -191,8 +250,8 @@ def _settled(surroundings: DataFrame) -> DataFrame:
                                                 digest_size=8).digest(), "little", signed=True) for i in split]
         at = np.concatenate((owner[runs], owner[split]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[at]), pa.array(row[at]), pa.array(np.concatenate((place[runs], place[split]))),
-             pa.array(np.concatenate((place[ends], place[split]))), pa.array([None] * len(runs) + names, pa.int64())],
+            [pa.array(doc[at]), pa.array(row[at]), pa.array(place[np.concatenate((runs, split))].astype(np.int32)),
+             pa.array(place[np.concatenate((ends, split))].astype(np.int32)), pa.array([None] * len(runs) + names, pa.int64())],
             names=["doc_id", "row", "first", "last", "name"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,24 +278,47 @@ def _settled(surroundings: DataFrame) -> DataFrame:
             yield compare(pa.concat_tables(held))
 
     together = surroundings.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    return together.mapInArrow(run, "doc_id long, row long, first long, last long, name long")
+    return together.mapInArrow(run, "doc_id long, row int, first int, last int, name long")
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """doc_id, row and ``runs``, without overlaps, of each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for found in batch.column(2):
+                first, last = (found.values.field(k).to_numpy() for k in (0, 1))
+                order = np.argsort(first, kind="stable")
+                first, last = first[order], np.maximum.accumulate(last[order])
+                apart = np.append(True, first[1:] > last[:-1] + WINDOW)
+                lists.append((first[apart], last[np.append(apart[1:], True)]))
+            flat = [pa.array(np.concatenate(c) if c else np.zeros(0), pa.int32()) for c in (list(zip(*lists)) or [(), ()])]
+            bounds = np.cumsum([0, *(len(f) for f, _ in lists)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.ListArray.from_arrays(
+                    pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(flat, ["first", "last"]))],
+                names=["doc_id", "row", "runs"])
+
+    return runs.groupBy("doc_id", "row").agg(F.collect_list(F.struct("first", "last")).alias("runs")).mapInArrow(
+        run, "doc_id long, row int, runs array<struct<first int, last int>>")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, row and ``runs``, the runs of windows of each document that occurred before."""
-    anchored = _anchored(docs)
-    shared = stage(anchored.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-                   .select("anchor", F.ceil(F.col("n") / GROUP).alias("parts")), "anchors")
-    marks = stage(anchored.join(small_side(shared, shared.count()), "anchor").groupBy("doc_id", "row").agg(
-        F.collect_list(F.struct("anchor", "first", "last", "parts")).alias("marks")), "marks")
-    size = marks.agg(F.coalesce(F.sum(F.size("marks")), F.lit(0))).first()[0]
-    marked = docs.join(small_side(marks, size), ["doc_id", "row"]).select("doc_id", "row", "text", "marks")
+    sifted = stage(_sifted(_passages(docs)), "passages")
+    open_ = sifted.where("anchor IS NOT NULL")
+    shared = open_.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
+        "anchor", F.ceil(F.col("n") / GROUP).alias("parts"))
+    marks = open_.join(shared, "anchor").groupBy("doc_id", "row").agg(
+        F.collect_list(F.struct("anchor", "first", "last", "parts")).alias("marks"))
+    marked = docs.join(marks.hint("merge"), ["doc_id", "row"]).select("doc_id", "row", "text", "marks")
     settled = stage(_settled(_surroundings(marked)), "settled")
     split = settled.where("name IS NOT NULL")
     earliest = split.groupBy("name").agg(F.min(F.struct("doc_id", "first")).alias("source"))
     late = split.join(earliest, "name").where("doc_id <> source.doc_id OR first <> source.first")
-    return settled.where("name IS NULL").drop("name").unionByName(late.drop("name", "source")).groupBy(
-        "doc_id", "row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    columns = ["doc_id", "row", "first", "last"]
+    return _merged(sifted.where("anchor IS NULL").select(columns).unionByName(
+        settled.where("name IS NULL").select(columns)).unionByName(late.select(columns)))
 
 
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:

@@ -183,11 +183,14 @@ def _with(docs: DataFrame, made: dict, rows) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.disable()  # remembered words are many small tuples, none of them in a cycle
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_PER_BATCH):
-                part = batch.slice(at, ROWS_PER_BATCH)
-                columns = [part.column(part.schema.get_field_index(n)) for n in names]
-                yield pa.RecordBatch.from_arrays(columns + rows(part), names=names + list(made))
+        try:
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS_PER_BATCH):
+                    part = batch.slice(at, ROWS_PER_BATCH)
+                    columns = [part.column(part.schema.get_field_index(n)) for n in names]
+                    yield pa.RecordBatch.from_arrays(columns + rows(part), names=names + list(made))
+        finally:
+            gc.enable()
 
     return docs.mapInArrow(run, schema)
 

@@ -221,6 +221,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     that doc_id is kept. A document without words is linked with nothing. Rows that repeat a
     doc_id each get their own result; a null doc_id never is the smallest unless all are null.
     """
+    docs = docs.select("doc_id", "text")
     sketched = stage(sketches(docs, width), "sketches")
     compared, ordered = runs(sketched)
     keys = compared.select("key").unionByName(ordered.select("key")).distinct()

@@ -144,8 +144,12 @@ def _ratio(seen: np.ndarray, expected: np.ndarray, total: np.ndarray) -> np.ndar
 
 
 def fit_curve(model: Model, raw: np.ndarray, toxic: np.ndarray) -> None:
-    """Set the curve that makes the labels likeliest, both classes counting alike."""
+    """Set the curve that makes the labels likeliest, both classes counting alike.
+
+    Without both classes there is none; then a text without clear words scores below 0.5.
+    """
     if not 0 < toxic.sum() < len(toxic):
+        model.middle = CLEAR
         return
     weight = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     spread = raw.std() or 1.0
@@ -189,7 +193,7 @@ def even_sample(labelled: DataFrame, by: str) -> DataFrame:
 def fit(labelled: DataFrame) -> Model:
     """A model of labelled documents (text, toxic as 0 or 1), of which it takes a bounded sample.
 
-    Without examples of both classes every text scores 0.5. Rows without a label are left out.
+    Without examples of both classes every text gets the same score, below 0.5. Rows without a label are left out.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
     sample = stage(even_sample(stage(rows, "labelled"), "text"), "sample")

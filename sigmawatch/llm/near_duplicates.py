@@ -88,9 +88,13 @@ def clusters(sketched: DataFrame) -> DataFrame:
     """key, root and weight (how many documents share its regions) of sets that have neighbours."""
     regions = sketched.where("n_shingles > 0").select(
         "key", F.explode(F.array(*[F.expr(_region(t)) for t in range(TREES)])).alias("region"))
-    shared = regions.groupBy("region").agg(
-        F.min("key").alias("root"), F.max("key").alias("other"), F.count("*").alias("weight")).where("root <> other")
-    near = stage(regions.join(shared, "region").groupBy("key", "root").agg(F.sum("weight").alias("weight")), "near")
+    shared = stage(regions.groupBy("region").agg(
+        F.min("key").alias("root"), F.max("key").alias("other"), F.count("*").alias("weight")).where("root <> other"), "regions")
+    # The least and the greatest key are all that a region of two has; only larger ones are looked up.
+    pairs = shared.where("weight = 2").select(F.explode(F.array("root", "other")).alias("key"), "root", "weight")
+    larger = shared.where("weight > 2").select("region", "root", "weight")
+    members = regions.join(small_side(larger, larger.count()), "region").select("key", "root", "weight")
+    near = stage(pairs.unionByName(members).groupBy("key", "root").agg(F.sum("weight").alias("weight")), "near")
     found = components(near.select(F.col("key").alias("a"), F.col("root").alias("b")))
     weights = near.groupBy("key").agg(F.sum("weight").alias("weight"))
     return weights.join(found.withColumnRenamed("node", "key"), "key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from sigmawatch.operators.samples import distinct_samples, select_metric, used_v
 from sigmawatch.plans.common import tables
 from sigmawatch.sources.sinks import stage
 
+#: Sending and receiving zones whose pairs are compared in one task.
+ZONES = 200
+#: Share of a latency below which a difference comes from the order of adding up.
+ROUNDING = 1e-12
+
 
 def _blame(routes: pd.DataFrame) -> pd.DataFrame:
     """Number and zone of the incident of each route of one day: again and again the zone with the
@@ -69,28 +75,64 @@ def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents(tables(spark, tables_dir).narrow_alerts())
 
 
+def _faster(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of one block that two known paths join faster than the known one, with the zone between.
+
+    Latencies that differ by less than ROUNDING of themselves are equal, as the same legs give slightly
+    different sums when added in another order. Of equally fast paths the one with the fewest legs
+    counts, so none runs in a circle.
+    """
+    first, onward = group[group["first"]], group[~group["first"]]
+    starts, relays, ends = np.unique(first["a"]), np.intersect1d(first["b"], onward["a"]), np.unique(onward["b"])
+
+    def matrix(paths: pd.DataFrame, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        paths = paths[paths["a"].isin(rows) & paths["b"].isin(columns)]
+        at = np.searchsorted(rows, paths["a"]), np.searchsorted(columns, paths["b"])
+        ms, legs = np.full((len(rows), len(columns)), np.inf), np.zeros((len(rows), len(columns)), np.int64)
+        ms[at], legs[at] = paths["ms"], paths["legs"]
+        return ms, legs
+
+    to_relay, from_relay = matrix(first, starts, relays), matrix(onward, relays, ends)
+    known, _ = matrix(first, starts, ends)
+    known[starts[:, None] == ends] = -np.inf
+    best, legs, relay = np.full(known.shape, np.inf), np.zeros(known.shape, np.int64), np.zeros(known.shape, np.int64)
+    for k in range(len(relays)):
+        ms, n = (to[:, k, None] + on[k] for to, on in zip(to_relay, from_relay))
+        better = (ms < best * (1 - ROUNDING)) | ((ms <= best * (1 + ROUNDING)) & (n < legs))
+        best[better], legs[better], relay[better] = ms[better], n[better], k
+    row, column = np.nonzero(best < known * (1 - ROUNDING))
+    return pd.DataFrame({"a": starts[row], "b": ends[column], "relay": relays[relay[row, column]],
+                         "ms": best[row, column], "legs": legs[row, column]})
+
+
 def fastest_paths(legs: DataFrame) -> DataFrame:
     """The fastest path between every two zones that legs (sending_zone, receiving_zone, ms) join.
 
     Each round puts two known paths together, so paths of up to 2 ** n legs are known after n rounds.
-    It ends when no pair got faster. Rows grow with the number of zones, not with that of samples.
+    It ends when no pair got faster. The pairs are dealt in blocks of ZONES by ZONES zones, each worked
+    out in one task from the paths that begin or end in it; only pairs that got faster are written out.
     """
     pair = ["sending_zone", "receiving_zone"]
-    paths = stage(legs.select(*pair, "ms", F.array().cast("array<string>").alias("relays")), "paths")
+    ends = legs.select(F.explode(F.array(*pair)).alias("zone")).distinct()
+    zones = stage(ends.select("zone", F.monotonically_increasing_id().alias("id")), "zones")
+    blocks = max(1, -(-zones.count() // ZONES))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    paths = stage(legs.join(zones.toDF("sending_zone", "a"), "sending_zone").join(zones.toDF("receiving_zone", "b"), "receiving_zone")
+                  .select("a", "b", *pair, "ms", F.lit(1).cast("long").alias("legs"), F.array().cast("array<string>").alias("relays")), "paths")
     while True:
-        onward = paths.select(F.col("sending_zone").alias("relay"), F.col("receiving_zone").alias("end"),
-                              F.col("ms").alias("more_ms"), F.col("relays").alias("more"))
-        joined = paths.join(onward, F.col("receiving_zone") == F.col("relay")).where("sending_zone <> end").select(
-            "sending_zone", F.col("end").alias("receiving_zone"), (F.col("ms") + F.col("more_ms")).alias("ms"),
-            F.concat("relays", F.array("relay"), "more").alias("relays"), F.lit(None).cast("double").alias("known"))
-        every = paths.withColumn("known", F.col("ms")).unionByName(joined)
-        # Of equally fast paths the one with the fewest relays is kept, so none runs in a circle.
-        best = stage(every.groupBy(*pair).agg(
-            F.min(F.struct("ms", F.size("relays").alias("n"), "relays")).alias("best"), F.max("known").alias("known")).select(
-            *pair, "best.ms", "best.relays", F.expr("known IS NULL OR best.ms < known").alias("faster")), "paths")
-        paths = best.drop("faster")
-        if best.where("faster").isEmpty():
-            return paths
+        known = paths.select("a", "b", "ms", "legs")
+        first = known.select("*", F.lit(True).alias("first"), F.expr(f"pmod(hash(a), {blocks})").alias("row"), every.alias("column"))
+        onward = known.select("*", F.lit(False).alias("first"), every.alias("row"), F.expr(f"pmod(hash(b), {blocks})").alias("column"))
+        faster = stage(first.unionByName(onward).groupBy("row", "column").applyInPandas(
+            _faster, "a long, b long, relay long, ms double, legs long"), "faster")
+        if faster.isEmpty():
+            return paths.select(*pair, "ms", "relays")
+        before = paths.select("a", F.col("b").alias("relay"), "sending_zone", F.col("receiving_zone").alias("zone"),
+                              F.col("relays").alias("before"))
+        after = paths.select(F.col("a").alias("relay"), "b", "receiving_zone", F.col("relays").alias("after"))
+        joined = faster.join(before, ["a", "relay"]).join(after, ["relay", "b"]).select(
+            "a", "b", *pair, "ms", "legs", F.concat("before", F.array("zone"), "after").alias("relays"))
+        paths = stage(paths.join(faster, ["a", "b"], "left_anti").unionByName(joined), "paths")
 
 
 def fastest_zone_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

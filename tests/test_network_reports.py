@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 from frames import assert_same_rows, duckdb_rows, spark_rows
-from sigmawatch.plans import archive
+from sigmawatch.plans import archive, zones
 from sigmawatch.plans.archive_sql import LONG_TERM_STATS_SQL
 from sigmawatch.plans.change_impact import change_impact_report, false_discovery, rank_sum_test
 from sigmawatch.plans.jobs import read_ingested
@@ -17,7 +17,7 @@ from sigmawatch.plans.zones import alert_incidents, fastest_paths, fastest_zone_
 from sigmawatch.operators.samples import with_sample_date
 from sigmawatch.sources.readers import read_table
 from sigmawatch.sources.schemas import NARROW_ALERTS, RAW_SAMPLES
-from sigmawatch.sources.sinks import replace_partitions
+from sigmawatch.sources.sinks import replace_partitions, stage
 
 DAY = 86_400.0
 
@@ -60,8 +60,8 @@ def test_every_stored_alert_is_in_one_incident(spark, sf001):
 
 def plain_distances(legs):
     best = dict(legs)
-    zones = {z for pair in legs for z in pair}
-    for k, i, j in itertools.product(zones, repeat=3):
+    every = {z for pair in legs for z in pair}
+    for k, i, j in itertools.product(every, repeat=3):
         if i != j and (i, k) in best and (k, j) in best:
             best[i, j] = min(best.get((i, j), math.inf), best[i, k] + best[k, j])
     return best
@@ -84,6 +84,17 @@ def test_fastest_paths(spark):
     assert fastest_paths(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_paths_end_when_only_rounding_differs(spark, monkeypatch):
+    """A chain of 16 made-up legs is joined in four rounds, also when its pairs lie in several blocks."""
+    rng, staged = random.Random(5), []
+    legs = {(f"z{i:02d}", f"z{i + 1:02d}"): rng.random() for i in range(16)}
+    monkeypatch.setattr(zones, "ZONES", 6, raising=False)
+    monkeypatch.setattr(zones, "stage", lambda df, name: (staged.append(name), stage(df, name))[1])
+    rows = [(*pair, ms) for pair, ms in legs.items()]
+    check_paths(fastest_paths(spark.createDataFrame(rows, "sending_zone string, receiving_zone string, ms double")).collect(), legs)
+    assert staged.count("paths") == 1 + 4
+
+
 def test_stored_zones_are_joined(spark, sf001):
     found = fastest_zone_paths(spark, sf001).withColumnRenamed("best_ms", "ms").collect()
     check_paths(found, {(r.sending_zone, r.receiving_zone): r.direct_ms for r in found if r.direct_ms is not None})

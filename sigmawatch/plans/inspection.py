@@ -186,22 +186,25 @@ def normalized_metric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label key: samples carrying it, carrying it empty or more than once, distinct values."""
-    t = tables(spark, tables_dir)
-    samples = distinct_samples(t.raw_samples().select("sample_uri", "labels")).where(F.col("labels").isNotNull())
-    pieces = samples.select("sample_uri", F.posexplode(F.regexp_extract_all("labels", F.lit(r"\|([^|]*)\|"), 0))
-                            .alias("idx", "piece"))
-    kv = pieces.select(
-        "sample_uri", "idx",
-        F.regexp_extract("piece", r"^\|([^:|]*):", 1).alias("label_key"),
-        F.regexp_extract("piece", r"^\|[^:|]*:(.*)\|$", 1).alias("val"),
-    ).where(F.col("piece").rlike(r"^\|[^:|]*:"))
-    per_sample = kv.groupBy("label_key", "sample_uri").agg(
-        F.count(F.lit(1)).alias("_times"), F.min_by("val", "idx").alias("_first"), F.max(F.length("val")).alias("_len"))
-    return per_sample.groupBy("label_key").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.count_if(F.col("_first") == "").alias("empty"),
-        F.count_if(F.col("_times") >= 2).alias("repeated"),
-        F.countDistinct("_first").alias("distinct_values"),
+    raw = tables(spark, tables_dir).raw_samples().where("labels IS NOT NULL")
+    # Samples of a run share their labels: samples are told apart by a hash of the text, and each text is read once.
+    texts = raw.select("labels").distinct().withColumn("_text", F.xxhash64("labels"))
+    carried = raw.groupBy("sample_uri").agg(F.min(F.xxhash64("labels")).alias("_text")).groupBy("_text").agg(
+        F.count(F.lit(1)).alias("_samples"))
+    pieces = F.filter(F.regexp_extract_all("labels", F.lit(r"\|([^|]*)\|"), 0), lambda p: p.rlike(r"^\|[^:|]*:"))
+    pairs = F.transform(pieces, lambda p: F.struct(
+        F.regexp_extract(p, r"^\|([^:|]*):", 1).alias("key"), F.regexp_extract(p, r"^\|[^:|]*:(.*)\|$", 1).alias("val")))
+    keyed = texts.join(carried, "_text").select("_samples", pairs.alias("_pairs")).select(
+        "_samples", "_pairs", F.explode(F.array_distinct("_pairs.key")).alias("label_key"))
+    values = keyed.select("_samples", "label_key", F.expr("filter(_pairs, p -> p.key = label_key).val").alias("_values"))
+    per_value = values.groupBy("label_key", F.col("_values")[0].alias("_first")).agg(
+        F.sum("_samples").alias("_samples"), F.sum(F.when(F.size("_values") >= 2, F.col("_samples")).otherwise(0)).alias("_repeated"),
+        F.max(F.array_max(F.transform("_values", F.length))).alias("_len"))
+    return per_value.groupBy("label_key").agg(
+        F.sum("_samples").alias("samples"),
+        F.sum(F.when(F.col("_first") == "", F.col("_samples")).otherwise(0)).alias("empty"),
+        F.sum("_repeated").alias("repeated"),
+        F.count(F.lit(1)).alias("distinct_values"),
         F.max("_len").cast("long").alias("max_value_length"))
 
 

@@ -145,6 +145,15 @@ def test_label_key_inventory(spark, sf001, data):
     assert got == want
 
 
+def test_label_key_inventory_sorts_no_texts(spark, scratch):
+    """Made-up samples, one of them stored twice; no task has to sort whole label texts."""
+    rows = [("u1", "|a:x|,|a:yy|,|b:|"), ("u1", "|a:x|,|a:yy|,|b:|"), ("u2", "|a:x|,|b:z|"), ("u3", "|a:x|,|b:z|"), ("u4", None), ("u5", "|c|")]
+    spark.createDataFrame(rows, "sample_uri string, labels string").write.parquet(os.path.join(scratch, "raw_samples.parquet"))
+    found = I.label_key_inventory(spark, scratch)
+    assert {tuple(r) for r in found.collect()} == {("a", 3, 0, 1, 1, 2), ("b", 3, 1, 0, 2, 1)}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sample_validation_report(spark, sf001, data):
     rows, _ = data
     counts = defaultdict(int)

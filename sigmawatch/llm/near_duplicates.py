@@ -26,6 +26,8 @@ from sigmawatch.llm.frames import small_side, stage
 from sigmawatch.session import join_path
 
 TREES, DEPTH = 20, 3
+#: Bytes kept of each minimum hash: two sets agree on a tree by chance once in 2**48 pairs.
+HASH_BYTES = 2
 MULTIPLIERS = bytetext.mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 #: A run compared in one task has at most so many documents and shingles.
 RUN_DOCS, RUN_SHINGLES = 600, 3_000_000
@@ -62,10 +64,11 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             for block in bytetext.blocks(batch.column(1)):
                 sets, bounds = shingle_sets(block, width)
                 filled = np.diff(bounds) > 0
-                least = np.zeros((block.rows, TREES * DEPTH), ">u4")
+                least = np.zeros((block.rows, TREES * DEPTH), f">u{HASH_BYTES}")
                 if filled.any():
                     for j, multiplier in enumerate(MULTIPLIERS):
-                        least[filled, j] = np.minimum.reduceat(sets * multiplier, bounds[:-1][filled]) >> np.uint64(32)
+                        lowest = np.minimum.reduceat(sets * multiplier, bounds[:-1][filled])
+                        least[filled, j] = bytetext.mix(lowest) >> np.uint64(64 - 8 * HASH_BYTES)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, block.rows), pa.array(np.diff(bounds)),
                     pa.array(set_keys(sets, bounds)), pa.array([row.tobytes() for row in least], pa.binary())],
@@ -76,7 +79,7 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _tree(t: int | str) -> str:
-    return f"substring(signature, {4 * DEPTH} * {t} + 1, {4 * DEPTH})"
+    return f"substring(signature, {HASH_BYTES * DEPTH} * {t} + 1, {HASH_BYTES * DEPTH})"
 
 
 def _region(t: int | str) -> str:
@@ -109,9 +112,9 @@ def runs(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     large = f"n > {RUN_DOCS} OR shingles > {RUN_SHINGLES}"
     whole = members.join(sizes.where(f"NOT ({large})"), "root").select(F.col("root").alias("run"), "key")
 
-    split = members.join(sizes.where(large), "root").select("key", "root", "weight", F.expr(
-        f"greatest(2, least({RUN_DOCS}, CAST({RUN_SHINGLES} * n / shingles AS INT)))").alias("length"))
-    signatures = sketched.join(split.select("key"), "key", "left_semi").groupBy("key").agg(
+    split = stage(members.join(sizes.where(large), "root").select("key", "root", "weight", F.expr(
+        f"greatest(2, least({RUN_DOCS}, CAST({RUN_SHINGLES} * n / shingles AS INT)))").alias("length")), "split")
+    signatures = sketched.join(small_side(split.select("key"), split.count()), "key", "left_semi").groupBy("key").agg(
         F.min("signature").alias("signature"))
     placed = split.join(signatures, "key").withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
         "key", "root", "length", "tree", F.expr(_region("tree")).alias("region"),
@@ -162,20 +165,25 @@ def open_regions(ordered: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, rows: int, width: int) -> DataFrame:
-    """key and shingles (packed 64-bit hashes) of the wanted sets, each read from one document."""
+    """key, runs and shingles (packed 64-bit hashes) of the wanted sets, each read from one document.
+
+    ``wanted`` has key, runs and _id, the document. A set carries the runs that it is compared in, so
+    that it need not be moved to meet them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in bytetext.blocks(batch.column(1)):
+            for block in bytetext.blocks(batch.column(2)):
                 sets, bounds = shingle_sets(block, width)
                 keys = set_keys(sets, bounds)
                 want = np.asarray(batch.column(0).slice(block.first, block.rows))
                 hit = np.flatnonzero(keys == want)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[hit]), pa.array([sets[bounds[i] : bounds[i + 1]].tobytes() for i in hit], pa.binary())],
-                    names=["key", "shingles"])
+                    pa.array(keys[hit]), batch.column(1).take(pa.array(block.first + hit)),
+                    pa.array([sets[bounds[i] : bounds[i + 1]].tobytes() for i in hit], pa.binary())],
+                    names=["key", "runs", "shingles"])
 
     texts = docs.join(small_side(wanted, rows), F.col("doc_id").cast("long") == wanted["_id"])
-    return texts.select("key", "text").mapInArrow(run, "key long, shingles binary")
+    return texts.select("key", "runs", "text").mapInArrow(run, "key long, runs array<long>, shingles binary")
 
 
 def linked(sets: list[np.ndarray], share: int) -> np.ndarray:
@@ -228,13 +236,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFra
     docs = docs.select("doc_id", "text")
     sketched = stage(sketches(docs, width), "sketches")
     compared, ordered = runs(sketched)
-    keys = compared.select("key").unionByName(ordered.select("key")).distinct()
-    wanted = stage(sketched.join(keys, "key").groupBy("key").agg(
-        F.min("doc_id").alias("_id")), "wanted")
-    sets = stage(full_sets(docs, wanted, wanted.count(), width), "sets")
-    near = stage(links(compared.join(sets, "key"), share), "links")
+    later = ordered.select("key", F.lit(None).cast("long").alias("run")).distinct()
+    places = compared.unionByName(later).groupBy("key").agg(F.collect_list("run").alias("runs"))
+    wanted = stage(sketched.groupBy("key").agg(F.min("doc_id").alias("_id")).join(places, "key"), "wanted")
+    numbers = wanted.agg(F.coalesce(F.sum(F.size("runs") + 1), F.lit(0))).first()[0]
+    sets = stage(full_sets(docs, wanted, numbers, width), "sets")
+    near = stage(links(sets.select(F.explode("runs").alias("run"), "key", "shingles"), share), "links")
     found = components(near).withColumnRenamed("node", "key")
-    more = links(open_regions(ordered, found).join(sets, "key"), share)
+    left = open_regions(ordered, found)
+    more = links(sets.drop("runs").join(small_side(left, left.count()), "key"), share)
     found = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")).unionByName(more)
                        ).withColumnRenamed("node", "key")
     rows = sketched.drop("signature").join(found, "key", "left").withColumn(

@@ -2,7 +2,7 @@
 
 A word's symbols form a doubly linked list. A priority queue holds every mergeable neighbour pair
 by merge rank and place; an entry whose symbols have meanwhile changed is stale and skipped. Words
-repeat, so each worker remembers the ids of recent words, up to a fixed number.
+repeat, so each task remembers the ids of recent words, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -56,6 +56,10 @@ class Memory(dict):
         self[key] = value = self.make(key) if value is None else value
         return value
 
+    def forget(self):
+        self.older = {}
+        self.clear()
+
 
 class Codec:
     """Encoder and decoder of one vocabulary file in the ``tokenizers`` JSON format."""
@@ -85,6 +89,11 @@ class Codec:
     def __reduce__(self):
         return codec, (self.source,)
 
+    def forget(self) -> None:
+        """Give the memory of remembered words back; a worker outlives the task that needs them."""
+        self.words.forget()
+        self.spaced.forget()
+
     def merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word, merged in order of rank and, for equal ranks, from the left."""
         ids: list[int] = [*map(self.single.__getitem__, word.encode("utf-8", "replace"))]
@@ -175,8 +184,8 @@ def load_codec(path: str) -> Codec:
         return codec(f.read())
 
 
-def _with(docs: DataFrame, made: dict, rows) -> DataFrame:
-    """``docs`` with new columns that ``rows`` computes from slices of Arrow batches."""
+def _with(docs: DataFrame, made: dict, rows, coder: Codec) -> DataFrame:
+    """``docs`` with new columns that ``rows`` computes with the coder from slices of Arrow batches."""
     kept = [f for f in docs.schema.fields if f.name not in made]
     schema = StructType(kept + [StructField(name, kind, True) for name, kind in made.items()])
     names = [f.name for f in kept]
@@ -190,6 +199,7 @@ def _with(docs: DataFrame, made: dict, rows) -> DataFrame:
                     columns = [part.column(part.schema.get_field_index(n)) for n in names]
                     yield pa.RecordBatch.from_arrays(columns + rows(part), names=names + list(made))
         finally:
+            coder.forget()
             gc.enable()
 
     return docs.mapInArrow(run, schema)
@@ -201,7 +211,7 @@ def encode(docs: DataFrame, coder: Codec, text: str = "text", ids: str = "ids")
         texts = part.column(part.schema.get_field_index(text)).to_pylist()
         return [pa.array([coder.encode(t or "") for t in texts], pa.list_(pa.int32()))]
 
-    return _with(docs, {ids: ArrayType(IntegerType(), True)}, rows)
+    return _with(docs, {ids: ArrayType(IntegerType(), True)}, rows, coder)
 
 
 def decode(docs: DataFrame, coder: Codec, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -209,7 +219,7 @@ def decode(docs: DataFrame, coder: Codec, ids: str = "ids", text: str = "decoded
     def rows(part: pa.RecordBatch) -> list[pa.Array]:
         return [coder.decode_all(part.column(part.schema.get_field_index(ids)))]
 
-    return _with(docs, {text: StringType()}, rows)
+    return _with(docs, {text: StringType()}, rows, coder)
 
 
 def token_digests(docs: DataFrame, coder: Codec) -> DataFrame:

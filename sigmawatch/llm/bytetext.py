@@ -1,7 +1,7 @@
 """Arrow text columns as numpy arrays: UTF-8 bytes, words, and hashes of words and shingles.
 
-All functions work on a block of rows at once. A block is a run of rows of a few megabytes, so
-the arrays made from it stay small however many rows an Arrow batch holds.
+All functions work on a block of rows at once. A block is a run of rows of half a megabyte, so
+the arrays made from it, some 40 times as large, stay small however many rows an Arrow batch holds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 

@@ -84,8 +84,10 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, share: in
     without words, or an item without an id, is never found. Repeated rows give repeated results.
     """
     schema = "doc_id long, item_id long, n_shared long, n_shingles long"
+    columns = ["doc_id", "item_id", "n_shared", "n_shingles"]
     source = docs.select(F.col("doc_id").cast("long"), "text")
-    out = docs.sparkSession.createDataFrame([], schema)
+    # An empty range has no tasks; an empty list would start Python workers of its own.
+    out = docs.sparkSession.range(0).select(*[F.col("id").alias(c) for c in columns])
     for index in _index_blocks(items, width, share):
         held = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -105,7 +107,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, share: in
                         at, *rest = zip(*hits)
                         yield pa.RecordBatch.from_arrays(
                             [batch.column(0).take(pa.array(at)), *(pa.array(c, pa.int64()) for c in rest)],
-                            names=["doc_id", "item_id", "n_shared", "n_shingles"])
+                            names=columns)
 
         out = out.unionByName(source.mapInArrow(run, schema))
     return out

@@ -34,7 +34,7 @@ LAST = (1 << 63) - 1
 #: Low bits of a packed anchor that hold its place; no text has more bytes.
 PLACE_BITS = np.uint64(31)
 #: A longer text is searched in pieces, and found passages are passed on so many at a time.
-PIECE_BYTES, PIECE_ROWS = 2 * bytetext.BLOCK_BYTES, 1 << 16
+PIECE_BYTES, PIECE_ROWS = 4 << 20, 1 << 16
 #: Symbols (a byte + 1, or 0 between passages) in one sort key of 9 bits each.
 PACKED = 7
 
@@ -82,7 +82,7 @@ def _by_doc(docs: DataFrame) -> DataFrame:
 def _passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, block in (p for b in bytetext.blocks(batch.column(2)) for p in _pieces(b)):
+            for start, block in (p for b in bytetext.blocks(batch.column(2), PIECE_BYTES // 2) for p in _pieces(b)):
                 anchor, passage, first, last, row = anchors(block)
                 for i in range(0, len(row), PIECE_ROWS):
                     part = slice(i, i + PIECE_ROWS)

@@ -1,9 +1,9 @@
 """The main text of web pages, without what surrounds it.
 
-Where a page marks its article up, the markup tells the text. Pages without such markup are read by
-comparing pages of their host: their token streams are joined, the suffix array of the joined
-stream brings equal passages together, and long token runs that distinct pages share are removed as
-boilerplate, which leaves what is unique to a page.
+A page's markup tells its article from menus, adverts and the like. What the markup does not tell is
+found by comparing the pages of a host: their token streams are joined, the suffix array of the
+joined stream brings equal passages together, and long token runs that most pages of the host share
+are removed as boilerplate.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from sigmawatch.llm.frames import stage
+from sigmawatch.llm.frames import small_side, stage
 from sigmawatch.llm.url_filter import url_host
 from sigmawatch.session import join_path
 
@@ -52,8 +53,11 @@ ENDED_BY = (
 )
 #: Stands between blocks while a page is read.
 BREAK = "\0"
-#: Shortest token run that counts as boilerplate, and pages of a host that are compared at a time.
+#: Shortest token run that counts as boilerplate, and pages of a host that share one suffix array.
 RUN_TOKENS, HOST_PAGES = 8, 200
+#: Marked-up articles lose repeated blocks only on hosts of so many different pages: on fewer, most
+#: pages may share a passage by chance.
+ARTICLE_PAGES = 10
 
 
 def page_blocks(source: str) -> tuple[list[str], list[str]]:
@@ -139,66 +143,125 @@ def suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(ranks, kind="stable"), ranks
 
 
-def unique_runs(pages: list[list[str]]) -> list[str]:
-    """The text of each page without token runs that it shares with another of the pages."""
-    tokens = [[t for block in page for t in block.split(" ")] for page in pages]
-    codes: dict[str, int] = {}
-    stream, owner = [], []
-    for i, page in enumerate(tokens):
-        stream += [codes.setdefault(t, len(codes)) for t in page] + [-1 - i]  # no run crosses pages
-        owner += [i] * (len(page) + 1)
-    pages_of = np.array(owner)
-    order, ranks = suffix_array(np.array(stream))
-    starts = np.flatnonzero(np.diff(ranks[order], prepend=-1))
-    lowest = np.minimum.reduceat(pages_of[order], starts)
-    highest = np.maximum.reduceat(pages_of[order], starts)
-    shared = (lowest != highest)[ranks]
-    covered = np.zeros(len(stream) + RUN_TOKENS, np.int64)
-    np.add.at(covered, np.flatnonzero(shared), 1)
-    np.add.at(covered, np.flatnonzero(shared) + RUN_TOKENS, -1)
-    keep = np.cumsum(covered)[: len(stream)] == 0
-    out, at = [], 0
-    for page in tokens:
-        out.append(" ".join(t for t, k in zip(page, keep[at : at + len(page)]) if k))
-        at += len(page) + 1
-    return out
-
-
-def _parsed(pages: DataFrame) -> DataFrame:
-    kept = [f for f in pages.schema.fields if f.name not in ("html", "text", "_rest")]
-    schema = StructType(kept + [StructField("text", StringType()), StructField("_rest", ArrayType(StringType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = {f.name: batch.column(batch.schema.get_field_index(f.name)) for f in kept}
-            both = [page_blocks(x or "") for x in
-                    batch.column(batch.schema.get_field_index("html")).to_pylist()]
-            columns["text"] = pa.array([" ".join(main) for main, _ in both], pa.string())
-            columns["_rest"] = pa.array([rest for _, rest in both], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return pages.mapInArrow(run, schema)
+def shared_runs(texts: pa.Array, least: int) -> tuple[list[str], list[int], list[int]]:
+    """The runs of RUN_TOKENS tokens that stand in more than ``least`` of the texts, in how many, and
+    how many tokens those texts have in all."""
+    words = pc.split_pattern(texts, " ")
+    tokens = words.flatten()
+    lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+    numbers = np.arange(len(texts))
+    ends = np.cumsum(lengths + 1) - 1
+    stream = np.empty(len(tokens) + len(texts), np.int64)
+    stream[ends] = -1 - numbers  # no run crosses texts
+    stream[np.arange(len(tokens)) + np.repeat(numbers, lengths)] = tokens.dictionary_encode().indices.to_numpy()
+    text_of = np.repeat(numbers, lengths + 1)
+    order, ranks = suffix_array(stream)
+    first = np.diff(ranks[order], prepend=-1) != 0
+    once = order[first | (np.diff(text_of[order], prepend=-1) != 0)]  # a text counts once for a run
+    counts = np.bincount(ranks[once])
+    sizes = np.bincount(ranks[once], lengths[text_of[once]]).astype(np.int64)
+    starts = order[first]
+    found = (counts > least) & (starts + RUN_TOKENS <= ends[text_of[starts]])
+    runs = [" ".join(tokens.slice(at - text_of[at], RUN_TOKENS).to_pylist()) for at in starts[found]]
+    return runs, counts[found].tolist(), sizes[found].tolist()
+
+
+def without_runs(blocks: list[str], runs: set[str], whole_blocks: bool) -> str:
+    """The text of the blocks without the tokens that any of the runs covers, or only without the
+    blocks that they cover wholly."""
+    tokens = [token for block in blocks for token in block.split(" ")]
+    keep, covered = [], 0
+    for at in range(len(tokens)):
+        if " ".join(tokens[at : at + RUN_TOKENS]) in runs:
+            covered = at + RUN_TOKENS
+        keep.append(at >= covered)
+    if not whole_blocks:
+        return " ".join(token for token, kept in zip(tokens, keep) if kept)
+    ends = list(accumulate(block.count(" ") + 1 for block in blocks))
+    return " ".join(block for block, start, end in zip(blocks, [0, *ends], ends) if any(keep[start:end]))
+
+
+def _different_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text of a host once a task, so that many copies of a page do not gather in one group."""
+    seen: set[tuple[str, int]] = set()
+    for batch in batches:
+        rows = []
+        for host, groups, source in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            article, rest = page_blocks(source)
+            text = " ".join(article or rest)
+            if text and (key := (host, hash(text))) not in seen:
+                seen.add(key)
+                rows.append((host, groups, text))
+        columns = zip(*rows) if rows else ([], [], [])
+        types = {"host": pa.string(), "groups": pa.int64(), "text": pa.string()}
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+
+def _runs_of_group(group: pa.Table) -> pa.Table:
+    """Runs that may stand on most pages of the host, and a row without a run for the number of pages."""
+    texts = pc.unique(group["text"])
+    one_group = group["groups"][0].as_py() == 1
+    runs, pages, tokens = shared_runs(texts, max(len(texts) // 2, 1) if one_group else len(texts) // 8)
+    return pa.table({"host": pa.array([group["host"][0].as_py()] * (len(runs) + 1), pa.string()),
+                     "run": pa.array([None, *runs], pa.string()), "pages": pa.array([len(texts), *pages], pa.int64()),
+                     "tokens": pa.array([None, *tokens], pa.int64())})
+
+
+def boilerplate(pages: DataFrame) -> DataFrame:
+    """The token runs that more than half of a host's different pages share, from ``host`` and ``html``.
+
+    ``in_articles`` tells whether they are boilerplate in marked-up articles too. They are not on hosts
+    of few pages, nor where they make up most of the pages that have them: those are copies.
+
+    Texts of a large host are dealt into groups by their hash, each with a suffix array of its own, so
+    no task holds a whole host. A run is counted in every group where over an eighth of the
+    pages have it; one that most pages of the host share is far above that in each of them.
+    """
+    groups = F.ceil(F.approx_count_distinct(F.xxhash64("html")) / HOST_PAGES)
+    large = stage(pages.groupBy("host").agg(groups.alias("groups")).where("groups > 1"), "large_hosts")
+    texts = (pages.where("html != ''").join(small_side(large, large.count()), "host", "left")
+             .select("host", F.coalesce("groups", F.lit(1)).alias("groups"), "html")
+             .mapInArrow(_different_texts, "host string, groups long, text string")
+             .withColumn("part", F.expr("pmod(xxhash64(text), groups)")))
+    found = texts.groupBy("host", "part").applyInArrow(
+        _runs_of_group, "host string, run string, pages long, tokens long")
+    counts = found.groupBy("host", "run").agg(F.sum("pages").alias("pages"), F.sum("tokens").alias("tokens"))
+    of_host = F.max(F.when(F.col("run").isNull(), F.col("pages"))).over(Window.partitionBy("host"))
+    return (counts.withColumn("host_pages", of_host).where("run is not null and 2 * pages > host_pages")
+            .groupBy("host").agg(F.collect_list("run").alias("runs"), (
+                (F.max("host_pages") >= ARTICLE_PAGES) & (2 * F.count("*") <= F.sum("tokens") / F.sum("pages"))
+            ).alias("in_articles")))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hosts, sources, in_articles = (batch[name].to_pylist() for name in ("host", "html", "in_articles"))
+        runs: dict[str, set[str]] = {}
+        texts = []
+        for at, (host, source, in_article) in enumerate(zip(hosts, sources, in_articles)):
+            article, rest = page_blocks(source or "")
+            if in_article or (rest and in_article is not None):  # null: the host has no runs
+                if host not in runs:
+                    runs[host] = set(batch["runs"][at].as_py())
+                texts.append(without_runs(article or rest, runs[host], whole_blocks=bool(article)))
+            else:
+                texts.append(" ".join(article or rest))
+        yield pa.RecordBatch.from_arrays([batch["page"], pa.array(texts, pa.string())], ["page", "text"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, each page's main text, in place of ``html``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by one space. A null or empty page has an empty text. Pages of a large host are
-    compared in groups, so no task holds a whole host.
+    joined by one space. Runs of tokens that most pages of the host share are left out; an article
+    loses only whole blocks of them. A null or empty page has an empty text.
     """
-    parsed = stage(_parsed(pages), "parsed")
-    plain = parsed.where("size(_rest) > 0").withColumn("_host", url_host(F.coalesce("url", F.lit(""))))
-    sizes = plain.groupBy("_host").agg(F.ceil(F.count("*") / HOST_PAGES).alias("_groups"))
-    grouped = plain.join(sizes, "_host").withColumn("_group", F.expr("pmod(xxhash64(url, _rest), _groups)"))
-
-    columns = parsed.columns
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        return group.assign(text=unique_runs([list(rest) for rest in group["_rest"]]))[columns]
-
-    read = grouped.groupBy("_host", "_group").applyInPandas(compare, parsed.schema)
-    return parsed.where("size(_rest) = 0").unionByName(read).drop("_rest")
+    others = [c for c in pages.columns if c not in ("html", "text")]
+    keyed = pages.select(F.struct(*others).alias("page"), url_host(F.coalesce("url", F.lit(""))).alias("host"), "html")
+    runs = stage(boilerplate(keyed.select("host", "html")), "boilerplate")
+    size = runs.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
+    schema = StructType([keyed.schema["page"], StructField("text", StringType())])
+    return keyed.join(small_side(runs, size), "host", "left").mapInArrow(_read, schema).select("page.*", "text")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
